@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Stored text columns hold at most this many characters.
 MAX_TEXT_LENGTH = 100
@@ -22,7 +23,7 @@ def cut_to_stored_length(text: Column) -> Column:
     return F.when(text.isNotNull(), F.substring(text, 1, MAX_TEXT_LENGTH))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_name(names: pd.Series) -> pd.Series:
     """Unicode NFC, surrounding white space removed, then case-folded.
 

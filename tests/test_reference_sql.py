@@ -1,0 +1,31 @@
+"""Every plan that has reference SQL returns what the SQL returns."""
+
+import inspect
+
+import pytest
+
+from commitlens.plans import analysis, pages, raw, records, roundtrip, views
+from commitlens.plans import sql as reference_sql
+from tests.compare import assert_same
+
+MODULES = [analysis, records, pages, raw, views, roundtrip]
+
+
+def plan_for(name):
+    for module in MODULES:
+        fn = getattr(module, name, None)
+        if fn is not None and inspect.isfunction(fn) and fn.__module__ == module.__name__:
+            return fn
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_plan_matches_reference_sql(spark, sf001, name):
+    df = plan_for(name)(spark, sf001)
+    assert_same(df, sf001, reference_sql.load(name))
+
+
+@pytest.mark.parametrize("name", ["top_committers", "heatmap_counts", "new_commits", "decode_pages", "fork_clusters"])
+def test_plan_matches_reference_sql_on_odd_rows(spark, odd, name):
+    df = plan_for(name)(spark, odd)
+    assert_same(df, odd, reference_sql.load(name))
