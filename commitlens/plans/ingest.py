@@ -53,34 +53,57 @@ def _set_marker(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def run_staged_load(
+def load_folder(store_path: str, loaded_at) -> str:
+    """Work folder of one load: staged rows, side reports and step markers."""
+    return f"{store_path.rstrip('/')}/_loads/{load_key(loaded_at)}"
+
+
+def stage_load(
     spark: SparkSession,
     store_path: str,
     loaded_at,
     compute: "callable",
     reports: "callable | None" = None,
 ) -> DataFrame:
-    """Stage, then append, the rows ``compute(stored)`` returns; resumable.
+    """Compute once and save the rows one load appends; later calls reuse them.
 
     ``compute`` receives the stored table and returns the rows to append
     (five stored columns, possibly more).  ``reports(work_dir)`` writes side
     reports once, with the staging.
     """
     S.create_commits_table(spark, store_path)
-    work = f"{store_path.rstrip('/')}/_loads/{load_key(loaded_at)}"
-    staged_path, staged_mark, done_mark = f"{work}/staged", f"{work}/staged.ok", f"{work}/appended.ok"
-    if not _marker_set(spark, staged_mark):
+    work = load_folder(store_path, loaded_at)
+    if not _marker_set(spark, f"{work}/staged.ok"):
         rows = compute(S.read_store(spark, store_path))
-        rows.write.mode("overwrite").parquet(staged_path)
+        rows.write.mode("overwrite").parquet(f"{work}/staged")
         if reports is not None:
             reports(work)
-        _set_marker(spark, staged_mark)
-    staged = spark.read.parquet(staged_path)
-    if not _marker_set(spark, done_mark):
-        # Rows a stopped earlier run already appended are skipped here.
-        stored_ids = S.read_store(spark, store_path).select("commit_id")
-        S.append_commits(staged.join(stored_ids, "commit_id", "left_anti"), store_path)
-        _set_marker(spark, done_mark)
+        _set_marker(spark, f"{work}/staged.ok")
+    return spark.read.parquet(f"{work}/staged")
+
+
+def finish_load(spark: SparkSession, store_path: str, loaded_at) -> None:
+    """Append the staged rows the table still lacks, then mark the load done."""
+    work = load_folder(store_path, loaded_at)
+    if _marker_set(spark, f"{work}/appended.ok"):
+        return
+    staged = spark.read.parquet(f"{work}/staged")
+    # Rows a stopped earlier run already appended are skipped here.
+    stored_ids = S.read_store(spark, store_path).select("commit_id")
+    S.append_commits(staged.join(stored_ids, "commit_id", "left_anti"), store_path)
+    _set_marker(spark, f"{work}/appended.ok")
+
+
+def run_staged_load(
+    spark: SparkSession,
+    store_path: str,
+    loaded_at,
+    compute: "callable",
+    reports: "callable | None" = None,
+) -> DataFrame:
+    """Stage, then append; safe to run again after a stop at any point."""
+    staged = stage_load(spark, store_path, loaded_at, compute, reports)
+    finish_load(spark, store_path, loaded_at)
     return staged
 
 
@@ -141,6 +164,14 @@ def ingest_pages(
     return run_staged_load(spark, store_path, loaded_at, compute, reports).select(*S.STORED_COLUMNS)
 
 
+def stage_pages(
+    spark: SparkSession, repos: DataFrame, pages: DataFrame, store_path: str, loaded_at=None
+) -> DataFrame:
+    """Only the staging step of ``ingest_pages`` (nothing is appended)."""
+    loaded_at = default_page_clock(pages) if loaded_at is None else loaded_at
+    return stage_load(spark, store_path, loaded_at, lambda stored: ingest_new_rows(repos, pages, stored, loaded_at))
+
+
 def fetched_per_request(repos: DataFrame, pages: DataFrame) -> DataFrame:
     """Per request: pages, distinct commits on good pages, whether any page failed."""
     per_page = pages.groupBy("request_id").agg(
