@@ -42,14 +42,14 @@ def load_key(loaded_at) -> str:
     return _as_utc(loaded_at).strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def _marker_set(spark: SparkSession, path: str) -> bool:
+def marker_set(spark: SparkSession, path: str) -> bool:
     try:
         return spark.read.schema("done boolean").parquet(path).count() > 0
     except AnalysisException:
         return False
 
 
-def _set_marker(spark: SparkSession, path: str) -> None:
+def set_marker(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite").parquet(path)
 
 
@@ -64,34 +64,35 @@ def stage_load(
     loaded_at,
     compute: "callable",
     reports: "callable | None" = None,
+    work: str | None = None,
 ) -> DataFrame:
     """Compute once and save the rows one load appends; later calls reuse them.
 
     ``compute`` receives the stored table and returns the rows to append
     (five stored columns, possibly more).  ``reports(work_dir)`` writes side
-    reports once, with the staging.
+    reports once, with the staging.  ``work`` overrides the load's folder.
     """
     S.create_commits_table(spark, store_path)
-    work = load_folder(store_path, loaded_at)
-    if not _marker_set(spark, f"{work}/staged.ok"):
+    work = work or load_folder(store_path, loaded_at)
+    if not marker_set(spark, f"{work}/staged.ok"):
         rows = compute(S.read_store(spark, store_path))
         rows.write.mode("overwrite").parquet(f"{work}/staged")
         if reports is not None:
             reports(work)
-        _set_marker(spark, f"{work}/staged.ok")
+        set_marker(spark, f"{work}/staged.ok")
     return spark.read.parquet(f"{work}/staged")
 
 
-def finish_load(spark: SparkSession, store_path: str, loaded_at) -> None:
+def finish_load(spark: SparkSession, store_path: str, loaded_at, work: str | None = None) -> None:
     """Append the staged rows the table still lacks, then mark the load done."""
-    work = load_folder(store_path, loaded_at)
-    if _marker_set(spark, f"{work}/appended.ok"):
+    work = work or load_folder(store_path, loaded_at)
+    if marker_set(spark, f"{work}/appended.ok"):
         return
     staged = spark.read.parquet(f"{work}/staged")
     # Rows a stopped earlier run already appended are skipped here.
     stored_ids = S.read_store(spark, store_path).select("commit_id")
     S.append_commits(staged.join(stored_ids, "commit_id", "left_anti"), store_path)
-    _set_marker(spark, f"{work}/appended.ok")
+    set_marker(spark, f"{work}/appended.ok")
 
 
 def run_staged_load(
@@ -100,10 +101,11 @@ def run_staged_load(
     loaded_at,
     compute: "callable",
     reports: "callable | None" = None,
+    work: str | None = None,
 ) -> DataFrame:
     """Stage, then append; safe to run again after a stop at any point."""
-    staged = stage_load(spark, store_path, loaded_at, compute, reports)
-    finish_load(spark, store_path, loaded_at)
+    staged = stage_load(spark, store_path, loaded_at, compute, reports, work)
+    finish_load(spark, store_path, loaded_at, work)
     return staged
 
 
