@@ -256,3 +256,17 @@ def activity_report(spark: SparkSession, data_dir: str, k: int = 5, tz: str = "U
     return top.unionByName(span).unionByName(heat)
 
 
+
+
+def committer_activity_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Committers grouped by their weekday and hour-block profile (k-means)."""
+    from commitlens.operators import models as M
+
+    return M.committer_activity_clusters(_commits(spark, data_dir), k)
+
+
+def commit_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """Daily commit forecast for the days after the newest commit."""
+    from commitlens.operators import models as M
+
+    return M.commit_volume_forecast(_commits(spark, data_dir), horizon)

@@ -77,3 +77,10 @@ def approx_distinct_committers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct commit ids across all saved records."""
     return K.approx_distinct_commits(_raw(spark, data_dir))
+
+
+def bot_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and unlinked identities that behave like automation."""
+    from commitlens.operators import models as M
+
+    return M.bot_account_detection(_raw(spark, data_dir))
