@@ -198,3 +198,10 @@ def commit_sessions(commits: DataFrame, gap_minutes: int = 120) -> DataFrame:
     return rows.groupBy("committer_name", "session_start").agg(
         F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("num_commits")
     )
+
+
+def daily_active_committers(commits: DataFrame) -> DataFrame:
+    """commit_date, active_committers (distinct non-null names) and num_commits."""
+    return commits.groupBy(local_date("committer_date").alias("commit_date")).agg(
+        F.count_distinct("committer_name").alias("active_committers"), F.count(F.lit(1)).alias("num_commits")
+    )

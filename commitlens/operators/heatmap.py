@@ -37,13 +37,22 @@ def _cells(frame: DataFrame, keys: list[str]) -> DataFrame:
     return frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_commits"))
 
 
+def _calendar_order(cells: DataFrame, *keys: str) -> DataFrame:
+    """Sort a result of at most 7 x 24 cells inside one partition.
+
+    The cell count is fixed by the calendar, so one partition is bounded and
+    the sort needs no range-partitioning pass.
+    """
+    return cells.coalesce(1).sortWithinPartitions(*keys)
+
+
 def heatmap_counts(commits: DataFrame, tz: str = "UTC") -> DataFrame:
     """day_pos, day, hour_block, num_commits for observed cells, calendar order."""
     parts = time_parts("committer_date", tz)
     cells = commits.select(
         parts["day_pos"].alias("day_pos"), parts["day"].alias("day"), parts["hour_block"].alias("hour_block")
     )
-    return _cells(cells, ["day_pos", "day", "hour_block"]).orderBy("day_pos", "hour_block")
+    return _calendar_order(_cells(cells, ["day_pos", "day", "hour_block"]), "day_pos", "hour_block")
 
 
 def heatmap_matrix(commits: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -58,7 +67,7 @@ def heatmap_matrix(commits: DataFrame, tz: str = "UTC") -> DataFrame:
     )
     wide = cells.groupBy("day_pos", "day").pivot("hour_block", BLOCKS).agg(F.count(F.lit(1)))
     renamed = [F.col(f"`{b}`").cast("bigint").alias(c) for b, c in zip(BLOCKS, BLOCK_COLUMNS)]
-    return wide.orderBy("day_pos").select("day", *renamed)
+    return _calendar_order(wide, "day_pos").select("day", *renamed)
 
 
 def even_block_heatmap(commits: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def even_block_heatmap(commits: DataFrame) -> DataFrame:
         weekday(wall).alias("day"),
         even_hour_block(F.hour(wall)).alias("hour_block"),
     )
-    return _cells(cells, ["day_pos", "day", "hour_block"]).orderBy("day_pos", "hour_block")
+    return _calendar_order(_cells(cells, ["day_pos", "day", "hour_block"]), "day_pos", "hour_block")
 
 
 def hourly_heatmap(commits: DataFrame) -> DataFrame:
@@ -78,7 +87,7 @@ def hourly_heatmap(commits: DataFrame) -> DataFrame:
     cells = commits.select(
         day_pos(wall).alias("day_pos"), weekday(wall).alias("day"), F.hour(wall).cast("int").alias("hour")
     )
-    return _cells(cells, ["day_pos", "day", "hour"]).orderBy("day_pos", "hour")
+    return _calendar_order(_cells(cells, ["day_pos", "day", "hour"]), "day_pos", "hour")
 
 
 def local_time_heatmap(records: DataFrame) -> DataFrame:
@@ -91,7 +100,7 @@ def local_time_heatmap(records: DataFrame) -> DataFrame:
     cells = records.select(
         day_pos(wall).alias("day_pos"), weekday(wall).alias("day"), hour_block(F.hour(wall)).alias("hour_block")
     )
-    return _cells(cells, ["day_pos", "day", "hour_block"]).orderBy("day_pos", "hour_block")
+    return _calendar_order(_cells(cells, ["day_pos", "day", "hour_block"]), "day_pos", "hour_block")
 
 
 def committer_heatmap_profile(commits: DataFrame) -> DataFrame:

@@ -270,3 +270,8 @@ def commit_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = 14
     from commitlens.operators import models as M
 
     return M.commit_volume_forecast(_commits(spark, data_dir), horizon)
+
+
+def daily_active_committers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct committer names and commits per UTC day."""
+    return A.daily_active_committers(_commits(spark, data_dir))

@@ -43,8 +43,14 @@ def load_key(loaded_at) -> str:
 
 
 def marker_set(spark: SparkSession, path: str) -> bool:
+    """True once a marker write has committed.
+
+    Files become visible only at job commit (an interrupted write leaves only
+    a hidden temporary folder), so listing the folder is enough; no Spark job
+    runs.
+    """
     try:
-        return spark.read.schema("done boolean").parquet(path).count() > 0
+        return len(spark.read.schema("done boolean").parquet(path).inputFiles()) > 0
     except AnalysisException:
         return False
 
@@ -130,7 +136,11 @@ def page_commits(repos: DataFrame, pages: DataFrame) -> DataFrame:
 
 def ingest_new_rows(repos: DataFrame, pages: DataFrame, stored: DataFrame, loaded_at) -> DataFrame:
     """The rows a page ingest appends: valid, inside each lookback, new, one per id."""
-    valid = V.accepted(page_commits(repos, pages))
+    return new_rows_from_checked(page_commits(repos, pages), stored, loaded_at)
+
+
+def new_rows_from_checked(checked: DataFrame, stored: DataFrame, loaded_at) -> DataFrame:
+    valid = V.accepted(checked)
     in_window = valid.where(F.col("committer_date") >= F.col("cutoff"))
     return V.new_commits(in_window, stored).withColumn("created_at", utc_timestamp_ntz(loaded_at))
 
@@ -151,19 +161,23 @@ def ingest_pages(
     and ``fetched_per_request`` (commits fetched per request, with the total).
     """
     loaded_at = default_page_clock(pages) if loaded_at is None else loaded_at
+    # Pages are decoded and validated once for the new rows and the quarantine.
+    checked = page_commits(repos, pages).persist()
 
     def compute(stored: DataFrame) -> DataFrame:
-        return ingest_new_rows(repos, pages, stored, loaded_at)
+        return new_rows_from_checked(checked, stored, loaded_at)
 
     def reports(work: str) -> None:
         P.failed_pages(pages).write.mode("overwrite").parquet(f"{work}/failed_requests")
-        checked = page_commits(repos, pages)
         V.rejected(checked).select("request_id", "page_no", "commit_id", "reason").write.mode("overwrite").parquet(
             f"{work}/quarantine"
         )
         fetched_per_request(repos, pages).write.mode("overwrite").parquet(f"{work}/fetched_per_request")
 
-    return run_staged_load(spark, store_path, loaded_at, compute, reports).select(*S.STORED_COLUMNS)
+    try:
+        return run_staged_load(spark, store_path, loaded_at, compute, reports).select(*S.STORED_COLUMNS)
+    finally:
+        checked.unpersist()
 
 
 def stage_pages(
@@ -214,7 +228,11 @@ def batch_new_rows(records: DataFrame, stored: DataFrame, loaded_at) -> DataFram
     same as giving each id to the first batch with a valid copy of it, then
     choosing among that batch's copies; one aggregate does both.
     """
-    valid = V.accepted(V.with_validation(flat_records(records)))
+    return batch_rows_from_checked(V.with_validation(flat_records(records)), stored, loaded_at)
+
+
+def batch_rows_from_checked(checked: DataFrame, stored: DataFrame, loaded_at) -> DataFrame:
+    valid = V.accepted(checked)
     chosen = V.choose_copies(valid, leading=["batch_id"])
     new = chosen.join(stored.select("commit_id"), "commit_id", "left_anti")
     return new.select("batch_id", *COMMIT_FIELDS).withColumn("created_at", utc_timestamp_ntz(loaded_at))
@@ -242,17 +260,22 @@ def load_records(
     if loaded_at is None:
         loaded_at = default_batch_clock(S.read_store(spark, store_path))
 
+    # Records are validated once for the new rows and the quarantine.
+    checked = V.with_validation(flat_records(records)).persist()
+
     def compute(stored: DataFrame) -> DataFrame:
-        return batch_new_rows(records, stored, loaded_at)
+        return batch_rows_from_checked(checked, stored, loaded_at)
 
     def reports(work: str) -> None:
-        checked = V.with_validation(flat_records(records))
         V.rejected(checked).select("batch_id", "commit_id", "reason").write.mode("overwrite").parquet(
             f"{work}/quarantine"
         )
         V.duplicate_commit_ids(records).write.mode("overwrite").parquet(f"{work}/repeated_ids")
 
-    staged = run_staged_load(spark, store_path, loaded_at, compute, reports)
+    try:
+        staged = run_staged_load(spark, store_path, loaded_at, compute, reports)
+    finally:
+        checked.unpersist()
     return staged.select("batch_id", *S.STORED_COLUMNS)
 
 
