@@ -6,7 +6,7 @@ pruned scan, a partial aggregate, one tiny exchange and a final aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlens.functions.dates import wall_clock, written_wall_clock
@@ -125,3 +125,55 @@ def heatmap_per_repo(raw: DataFrame) -> DataFrame:
     parts = time_parts("committer_date")
     cells = raw.select("repo_url", parts["day"].alias("day"), parts["hour_block"].alias("hour_block"))
     return _cells(cells, ["repo_url", "day", "hour_block"])
+
+
+def activity_report(commits: DataFrame, k: int = 5, tz: str = "UTC") -> DataFrame:
+    """Top names, longest span and heatmap from one pass over ``commits``."""
+    parts = time_parts("committer_date", tz)
+    base = (
+        commits.select(
+            "committer_name",
+            "committer_date",
+            parts["day_pos"].alias("day_pos"),
+            parts["day"].alias("day"),
+            parts["hour_block"].alias("hour_block"),
+        )
+        .groupBy("committer_name", "day_pos", "day", "hour_block")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("committer_date").alias("lo"), F.max("committer_date").alias("hi"))
+        .persist()
+    )
+    per_name = (
+        base.where(F.col("committer_name").isNotNull())
+        .groupBy("committer_name")
+        .agg(F.sum("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    )
+    empty = F.lit(None).cast("string")
+    top = per_name.orderBy(F.desc("n"), F.asc("committer_name")).limit(k)
+    top = top.select(
+        F.lit("top_committers").alias("section"),
+        F.row_number().over(Window.orderBy(F.desc("n"), F.asc("committer_name"))).alias("rank"),
+        "committer_name",
+        empty.alias("day"),
+        empty.alias("hour_block"),
+        F.col("n").cast("bigint").alias("value"),
+    )
+    seconds = F.floor((F.unix_micros("hi") - F.unix_micros("lo")) / 1_000_000).cast("bigint")
+    span = per_name.select("committer_name", seconds.alias("s")).orderBy(F.desc("s"), F.asc("committer_name")).limit(1)
+    span = span.select(
+        F.lit("longest_span").alias("section"),
+        F.lit(1).alias("rank"),
+        "committer_name",
+        empty.alias("day"),
+        empty.alias("hour_block"),
+        F.col("s").alias("value"),
+    )
+    heat = base.groupBy("day_pos", "day", "hour_block").agg(F.sum("n").cast("bigint").alias("value"))
+    heat = _calendar_order(heat, "day_pos", "hour_block").select(
+        F.lit("heatmap").alias("section"),
+        F.lit(None).cast("int").alias("rank"),
+        empty.alias("committer_name"),
+        "day",
+        "hour_block",
+        "value",
+    )
+    return top.unionByName(span).unionByName(heat)

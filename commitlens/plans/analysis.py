@@ -8,7 +8,7 @@ from __future__ import annotations
 
 
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.config import scratch_path
@@ -116,13 +116,18 @@ def weekly_commits_per_committer(spark: SparkSession, data_dir: str) -> DataFram
 def monthly_commit_counts(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Commits and distinct committers per month of the month-partitioned table.
 
-    The commits are written once as a table partitioned by ``commit_month``
-    (at ``store_path``, or a fresh folder below the checkpoint folder) and the
-    counts are read from that layout.
+    A table already partitioned by ``commit_month`` is read as it is;
+    otherwise the commits are first written once in that layout (at
+    ``store_path``, or a fresh folder below the checkpoint folder) and the
+    counts are read from it.
     """
-    path = store_path or scratch_path(spark, "commits-by-month")
-    S.write_partitioned_copy(_commits(spark, data_dir), path)
-    stored = S.read_store(spark, path)
+    commits = _commits(spark, data_dir)
+    if S.PARTITION_COLUMN in commits.columns:
+        stored = commits
+    else:
+        path = store_path or scratch_path(spark, "commits-by-month")
+        S.write_partitioned_copy(commits, path)
+        stored = S.read_store(spark, path)
     return stored.groupBy(S.PARTITION_COLUMN).agg(
         F.count(F.lit(1)).alias("num_commits"), F.count_distinct("committer_name").alias("num_committers")
     )
@@ -223,39 +228,11 @@ def activity_report(spark: SparkSession, data_dir: str, k: int = 5, tz: str = "U
 
     section 'top_committers' (rank, committer_name, value = commits),
     'longest_span' (committer_name, value = seconds) and 'heatmap' (day,
-    hour_block, value = commits).  The table is read once and cached for the
-    three aggregates.
+    hour_block, value = commits).  The table is scanned once into counts and
+    first/last times per (name, heatmap cell); all three answers are small
+    aggregates of that reduction, whose size is bounded by names x 56.
     """
-    commits = _commits(spark, data_dir).select("committer_name", "committer_date").persist()
-    top = C.top_committers(commits, k)
-
-    top = top.select(
-        F.lit("top_committers").alias("section"),
-        F.row_number().over(Window.orderBy(F.desc("num_counts"), F.asc("committer_name"))).alias("rank"),
-        "committer_name",
-        F.lit(None).cast("string").alias("day"),
-        F.lit(None).cast("string").alias("hour_block"),
-        F.col("num_counts").alias("value"),
-    )
-    span = C.longest_span(commits).select(
-        F.lit("longest_span").alias("section"),
-        F.lit(1).alias("rank"),
-        "committer_name",
-        F.lit(None).cast("string").alias("day"),
-        F.lit(None).cast("string").alias("hour_block"),
-        F.col("streak_seconds").alias("value"),
-    )
-    heat = H.heatmap_counts(commits, tz).select(
-        F.lit("heatmap").alias("section"),
-        F.lit(None).cast("int").alias("rank"),
-        F.lit(None).cast("string").alias("committer_name"),
-        "day",
-        "hour_block",
-        F.col("num_commits").alias("value"),
-    )
-    return top.unionByName(span).unionByName(heat)
-
-
+    return H.activity_report(_commits(spark, data_dir), k, tz)
 
 
 def committer_activity_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

@@ -24,10 +24,9 @@ from commitlens.operators import validation as V
 from commitlens.plans import store as S
 from commitlens.schema import COMMIT_FIELDS
 from commitlens.sources import pages as P
+from commitlens.sources.extract import DEFAULT_LOOKBACK_DAYS
 from commitlens.sources.tables import read_table
 
-# Lookback applied when a request does not name one.
-DEFAULT_LOOKBACK_DAYS = 180
 
 
 def _as_utc(value) -> datetime:
@@ -123,9 +122,13 @@ def page_commits(repos: DataFrame, pages: DataFrame) -> DataFrame:
 
     Adds ``cutoff`` (requested_at minus the lookback) and ``reason``.
     """
-    ok_pages = pages.join(P.failed_requests(pages), "request_id", "left_anti")
-    flat = P.flat_elements(P.page_elements(ok_pages, ["request_id", "repo_url", "page_no"]))
-    checked = V.with_validation(flat, author_present=F.col("author_present"))
+    # Decode where the pages are read; joins then move narrow decoded rows,
+    # never raw bodies.
+    flat = P.flat_elements(P.page_elements(pages, ["request_id", "repo_url", "page_no"])).select(
+        "request_id", "repo_url", "page_no", "commit_id", "committer_name", "committer_email", "date_text", "author_present"
+    )
+    ok = flat.join(P.failed_requests(pages), "request_id", "left_anti")
+    checked = V.with_validation(ok, author_present=F.col("author_present"))
     cutoff = F.col("requested_at") - F.make_dt_interval(
         F.coalesce(F.col("lookback_days"), F.lit(DEFAULT_LOOKBACK_DAYS))
     )

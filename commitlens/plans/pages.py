@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.functions.dates import parse_iso_instant
-from commitlens.plans.ingest import DEFAULT_LOOKBACK_DAYS, fetched_per_request
+from commitlens.plans.ingest import fetched_per_request
 from commitlens.sources import extract as X
+from commitlens.sources.extract import DEFAULT_LOOKBACK_DAYS
 from commitlens.sources import pages as P
 from commitlens.sources.tables import read_table
 

@@ -20,6 +20,7 @@ from commitlens.schema import API_PAGES
 # Web prefix of repository URLs and the service prefix that replaces it.
 WEB_PREFIX = "https://code.example.com"
 API_PREFIX = "https://api.code.example.com/repos"
+# Lookback applied when a request does not name one, and commits per page.
 DEFAULT_LOOKBACK_DAYS = 180
 PAGE_SIZE = 100
 

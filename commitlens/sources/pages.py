@@ -66,10 +66,18 @@ def flat_elements(elements: DataFrame) -> DataFrame:
 
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Good page bodies as flat records; a page fetched twice with the same
-    body counts once, a sha on two pages gives two rows."""
-    distinct_pages = pages.where(is_good_page()).dropDuplicates(["request_id", "page_no", "body"])
-    flat = flat_elements(page_elements(distinct_pages, ["request_id", "page_no"]))
-    return flat.select(
+    body counts once, a sha on two pages gives two rows.
+
+    Bodies are decoded where they are read and repeats are removed on the
+    narrow decoded rows, keyed by a SHA-256 of the body and the element's
+    place on the page, so no raw JSON crosses a shuffle.
+    """
+    good = pages.where(is_good_page()).withColumn("body_key", F.sha2("body", 256))
+    flat = flat_elements(page_elements(good, ["request_id", "page_no", "body_key"]))
+    unique = flat.select(
+        "request_id", "page_no", "body_key", "pos", "commit_id", "committer_name", "committer_email", "date_text"
+    ).dropDuplicates(["request_id", "page_no", "body_key", "pos"])
+    return unique.select(
         "request_id",
         "page_no",
         "commit_id",

@@ -17,11 +17,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Partition column of a month-partitioned stored table; kept when present so
+# time filters can prune whole months.
+MONTH_PARTITION = "commit_month"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One commit table, with the library's column order and types."""
     schema = TABLES[name]
     df = spark.read.parquet(table_path(data_dir, name))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if name == "commits" and MONTH_PARTITION in df.columns:
+        cols.append(F.col(MONTH_PARTITION).cast("string").alias(MONTH_PARTITION))
+    return df.select(cols)
 
 
 def read_commits(spark: SparkSession, path: str) -> DataFrame:

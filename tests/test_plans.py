@@ -43,3 +43,26 @@ def test_heatmap_cells_sum_to_rows(spark, sf001):
     named = C.commits_per_committer(commits).agg(F.sum("num_counts")).first()[0]
     assert total == commits.count()
     assert named == commits.where(F.col("committer_name").isNotNull()).count()
+
+
+def test_activity_report_agrees_with_the_separate_answers(spark, sf001):
+    from commitlens.operators import heatmap as HM
+
+    commits = read_table(spark, sf001, "commits")
+    report = HM.activity_report(commits, 5).collect()
+    top = [(r["committer_name"], r["value"]) for r in report if r["section"] == "top_committers"]
+    assert top == [(r["committer_name"], r["num_counts"]) for r in C.top_committers(commits, 5).collect()]
+    span = [(r["committer_name"], r["value"]) for r in report if r["section"] == "longest_span"]
+    assert span == [(r["committer_name"], r["streak_seconds"]) for r in C.longest_span(commits).collect()]
+    heat = [(r["day"], r["hour_block"], r["value"]) for r in report if r["section"] == "heatmap"]
+    assert heat == [(r["day"], r["hour_block"], r["num_commits"]) for r in H.heatmap_counts(commits).collect()]
+
+
+def test_page_ingest_never_shuffles_raw_bodies(spark, sf001):
+    from commitlens.plans import ingest as G
+
+    repos, pages = read_table(spark, sf001, "repos"), read_table(spark, sf001, "api_pages")
+    stored = read_table(spark, sf001, "commits")
+    plan = plan_text(G.ingest_new_rows(repos, pages, stored, "2025-01-02T00:00:00Z"))
+    for exchange in plan.split("Exchange")[1:]:
+        assert "body" not in exchange.split("\n")[0]
