@@ -1,4 +1,4 @@
-"""Reference SQL for the plans, one file per query, written for DuckDB.
+"""Answer SQL for the plans, one file per query, written for DuckDB.
 
 Each file states in plain SQL what the plan of the same name computes over
 the tables registered as views (``commits``, ``commit_records``, ``repos``,

@@ -1,11 +1,11 @@
-"""Every plan that has reference SQL returns what the SQL returns."""
+"""Every plan that has answer SQL returns what the SQL returns."""
 
 import inspect
 
 import pytest
 
 from commitlens.plans import analysis, pages, raw, records, roundtrip, views
-from commitlens.plans import sql as reference_sql
+from commitlens.plans import sql as answer_sql
 from tests.compare import assert_same
 
 MODULES = [analysis, records, pages, raw, views, roundtrip]
@@ -19,13 +19,13 @@ def plan_for(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_plan_matches_reference_sql(spark, sf001, name):
+@pytest.mark.parametrize("name", answer_sql.names())
+def test_plan_matches_answer_sql(spark, sf001, name):
     df = plan_for(name)(spark, sf001)
-    assert_same(df, sf001, reference_sql.load(name))
+    assert_same(df, sf001, answer_sql.load(name))
 
 
 @pytest.mark.parametrize("name", ["top_committers", "heatmap_counts", "new_commits", "decode_pages", "fork_clusters"])
-def test_plan_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_plan_matches_answer_sql_on_odd_rows(spark, odd, name):
     df = plan_for(name)(spark, odd)
-    assert_same(df, odd, reference_sql.load(name))
+    assert_same(df, odd, answer_sql.load(name))
