@@ -176,6 +176,9 @@ def ingest_pages(
             f"{work}/quarantine"
         )
         fetched_per_request(repos, pages).write.mode("overwrite").parquet(f"{work}/fetched_per_request")
+        spark.read.parquet(f"{work}/fetched_per_request").agg(
+            F.coalesce(F.sum("num_commits"), F.lit(0)).alias("total_commits")
+        ).write.mode("overwrite").parquet(f"{work}/fetched_total")
 
     try:
         return run_staged_load(spark, store_path, loaded_at, compute, reports).select(*S.STORED_COLUMNS)

@@ -27,13 +27,14 @@ def request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per request: pages, distinct commits and whether the fetch failed.
+    """Per request: pages, distinct commits and whether the fetch failed."""
+    return fetch_summary_with_total(spark, data_dir)[0]
 
-    The total number of commits fetched is reported in the Spark driver log
-    through an observed metric of the same pass.
-    """
-    summary = fetched_per_request(_repos(spark, data_dir), _pages(spark, data_dir))
-    return X.observe_total(summary)
+
+def fetch_summary_with_total(spark: SparkSession, data_dir: str):
+    """The fetch summary and an ``Observation`` reporting the total commits
+    fetched, gathered in the same pass as the summary."""
+    return X.observe_total(fetched_per_request(_repos(spark, data_dir), _pages(spark, data_dir)))
 
 
 def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:

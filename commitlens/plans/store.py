@@ -61,3 +61,56 @@ def write_partitioned_copy(commits: DataFrame, path: str) -> None:
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
     )
+
+
+# ---------------------------------------------------------------- JDBC
+
+
+def append_commits_jdbc(
+    rows: DataFrame, url: str, table: str = "commits", batch_size: int = 1000, properties: dict | None = None
+) -> None:
+    """Append stored rows to a database table over JDBC, creating it if absent.
+
+    Each task opens its own connection and sends ``batch_size`` rows per
+    round trip.  The key column and email get bounded text types; names keep
+    the driver's default text type because they may be null.
+    """
+    props = dict(properties or {})
+    (
+        rows.select(*STORED_COLUMNS)
+        .write.option("batchsize", batch_size)
+        .option("createTableColumnTypes", "commit_id VARCHAR(100), committer_email VARCHAR(100)")
+        .jdbc(url, table, mode="append", properties=props)
+    )
+
+
+def read_commits_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str = "commits",
+    num_partitions: int = 8,
+    bounds: tuple | None = None,
+    properties: dict | None = None,
+) -> DataFrame:
+    """Read the stored rows over JDBC in ``num_partitions`` parallel range queries.
+
+    Ranges split ``committer_date`` between ``bounds`` (first, last); when not
+    given they are read with one small query.  Rows outside the bounds still
+    land in the first or last range.
+    """
+    props = dict(properties or {})
+    if bounds is None:
+        edge = spark.read.jdbc(
+            url, f'(SELECT MIN("committer_date") AS lo, MAX("committer_date") AS hi FROM {table}) edges', properties=props
+        ).first()
+        bounds = (edge[0], edge[1]) if edge and edge[0] is not None else None
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props)
+    if bounds is not None:
+        reader = (
+            reader.option("partitionColumn", "committer_date")
+            .option("lowerBound", str(bounds[0]))
+            .option("upperBound", str(bounds[1]))
+            .option("numPartitions", num_partitions)
+        )
+    df = reader.load()
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in COMMITS.fields])

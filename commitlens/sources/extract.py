@@ -50,16 +50,17 @@ def request_plan(repos: DataFrame) -> DataFrame:
     )
 
 
-def observe_total(summary: DataFrame) -> DataFrame:
-    """Attach an observed metric with the total commits fetched.
+def observe_total(summary: DataFrame):
+    """``summary`` with an observed metric of the total commits fetched.
 
-    The metric is filled when the returned DataFrame is computed and can be
-    read from ``Observation.get`` or a query listener.
+    Returns the DataFrame and its ``Observation``; the metric is collected
+    in the same pass that computes the summary, and ``Observation.get``
+    returns ``{"total_commits": n}`` once an action has run.
     """
     from pyspark.sql import Observation
 
     obs = Observation("fetched_commits")
-    return summary.observe(obs, F.sum("num_commits").alias("total_commits"))
+    return summary.observe(obs, F.sum("num_commits").alias("total_commits")), obs
 
 
 FetchPage = Callable[[str, str, int], tuple[int, str, str | None]]

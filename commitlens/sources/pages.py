@@ -116,3 +116,14 @@ def page_overlap_report(pages: DataFrame) -> DataFrame:
         .agg(F.count_distinct("page_no").alias("num_pages"))
         .where(F.col("num_pages") >= 2)
     )
+
+
+def read_saved_pages(spark, path: str) -> "DataFrame":
+    """Commit objects from saved page files, one JSON array per file.
+
+    Spark's JSON reader in multi-line mode turns each array element into a
+    row; the fixed schema means no inference pass over the files.
+    """
+    from commitlens.schema import COMMIT_OBJECT
+
+    return spark.read.schema(COMMIT_OBJECT).option("multiLine", True).json(path)

@@ -42,3 +42,11 @@ def test_fetch_pages_walks_every_request(spark):
     got = sorted((r["request_id"], r["page_no"], r["status"]) for r in pages.collect())
     assert got == [(1, 1, 200), (1, 2, 200), (2, 1, 200), (2, 2, 403), (3, 1, 200), (3, 2, 403)]
     assert pages.where(F.col("fetched_at").isNull()).count() == 0
+
+
+def test_fetch_summary_reports_total(spark, sf001):
+    from commitlens.plans import pages
+
+    summary, obs = pages.fetch_summary_with_total(spark, sf001)
+    rows = summary.collect()
+    assert obs.get["total_commits"] == sum(r["num_commits"] for r in rows)
