@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Accepted commit date text: date, 'T', time, up to six fraction digits, then
 # 'Z' or a signed hh:mm offset.
 ISO_8601_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+# The shape alone, with a fraction of any length: enough to read the offset.
+ISO_8601_SHAPE_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 # The same shape as a Spark datetime pattern; the fraction is optional and
 # takes one to six digits.
 ISO_8601_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -27,6 +29,11 @@ def is_iso_instant_text(text: Column | str) -> Column:
     return _col(text).rlike(ISO_8601_REGEX)
 
 
+def has_iso_offset_shape(text: Column | str) -> Column:
+    """True for date, 'T', time, any fraction, then 'Z' or a signed hh:mm offset."""
+    return _col(text).rlike(ISO_8601_SHAPE_REGEX)
+
+
 def parse_iso_instant(text: Column | str) -> Column:
     """The instant an ISO-8601 commit date denotes, or null.
 

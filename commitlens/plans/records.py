@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.functions.dates import is_iso_instant_text, offset_minutes, parse_iso_instant
+from commitlens.functions.dates import has_iso_offset_shape, offset_minutes, parse_iso_instant
 from commitlens.operators import heatmap as H
 from commitlens.operators import validation as V
 from commitlens.schema import COMMIT_FIELDS
@@ -56,7 +56,7 @@ def conflicting_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timezone_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How record date texts spread over written UTC offsets."""
-    recs = _records(spark, data_dir).where(is_iso_instant_text(F.col("date_text")))
+    recs = _records(spark, data_dir).where(has_iso_offset_shape(F.col("date_text")))
     return recs.groupBy(offset_minutes(F.col("date_text")).alias("offset_minutes")).agg(
         F.count(F.lit(1)).alias("num_records")
     )
