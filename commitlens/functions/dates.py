@@ -90,6 +90,20 @@ def epoch_seconds(ts: Column | str) -> Column:
     return F.unix_seconds(_col(ts))
 
 
+def newest_instant(df, column: str):
+    """The latest instant in ``column`` as an aware UTC datetime (None if empty).
+
+    The value crosses to Python as epoch microseconds, so the Python
+    process's own time zone plays no part.
+    """
+    from datetime import datetime, timezone
+
+    micros = df.agg(F.unix_micros(F.max(column))).first()[0]
+    if micros is None:
+        return None
+    return datetime.fromtimestamp(micros // 1_000_000, tz=timezone.utc).replace(microsecond=micros % 1_000_000)
+
+
 def utc_timestamp(value) -> Column:
     """A literal instant from a Python datetime (naive means UTC) or ISO text."""
     from datetime import datetime, timezone

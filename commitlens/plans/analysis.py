@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.config import scratch_path
-from commitlens.functions.dates import local_date, utc_timestamp
+from commitlens.functions.dates import local_date, newest_instant, utc_timestamp
 from commitlens.operators import activity as A
 from commitlens.operators import contributors as C
 from commitlens.operators import heatmap as H
@@ -28,7 +28,7 @@ def _commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _newest_commit(commits: DataFrame):
-    return commits.agg(F.max("committer_date")).first()[0]
+    return newest_instant(commits, "committer_date")
 
 
 def commits_per_committer(spark: SparkSession, data_dir: str) -> DataFrame:

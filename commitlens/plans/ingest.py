@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.functions.dates import utc_timestamp_ntz
+from commitlens.functions.dates import newest_instant, utc_timestamp_ntz
 from commitlens.operators import validation as V
 from commitlens.plans import store as S
 from commitlens.schema import COMMIT_FIELDS
@@ -150,8 +150,8 @@ def new_rows_from_checked(checked: DataFrame, stored: DataFrame, loaded_at) -> D
 
 def default_page_clock(pages: DataFrame) -> datetime:
     """Replays are stamped with the time their last page was fetched."""
-    value = pages.agg(F.max("fetched_at")).first()[0]
-    return _as_utc(value) if value is not None else datetime.now(timezone.utc)
+    value = newest_instant(pages, "fetched_at")
+    return value if value is not None else datetime.now(timezone.utc)
 
 
 def ingest_pages(

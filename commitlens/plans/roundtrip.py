@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.config import scratch_path
-from commitlens.functions.dates import parse_iso_instant
+from commitlens.functions.dates import newest_instant, parse_iso_instant
 from commitlens.plans import ingest as G
 from commitlens.plans import store as S
 from commitlens.sources.tables import read_table
@@ -16,7 +16,7 @@ from commitlens.sources.tables import read_table
 
 def default_record_clock(records: DataFrame):
     """Start of the UTC day after the newest valid date in the records."""
-    newest = records.agg(F.max(parse_iso_instant(F.col("committer_date")))).first()[0]
+    newest = newest_instant(records.select(parse_iso_instant(F.col("committer_date")).alias("d")), "d")
     if newest is None:
         return G._as_utc("1970-01-01T00:00:00Z")
     return G._as_utc(newest).replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)

@@ -87,3 +87,32 @@ def test_empty_input_keeps_schemas(spark):
     assert H.heatmap_matrix(empty).columns[0] == "day"
     assert H.heatmap_matrix(empty).collect() == []
     assert A.commit_sessions(empty).collect() == []
+
+
+def test_data_derived_clocks_ignore_the_python_time_zone(spark, sf001):
+    import os
+    import time
+
+    from commitlens.plans import analysis, ingest
+    from commitlens.sources.tables import read_table
+
+    def run():
+        pages = read_table(spark, sf001, "api_pages")
+        return (
+            analysis.commits_in_lookback(spark, sf001).count(),
+            analysis.inactive_committers(spark, sf001).count(),
+            ingest.default_page_clock(pages),
+        )
+
+    expected = run()
+    old = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        assert run() == expected
+    finally:
+        if old is None:
+            del os.environ["TZ"]
+        else:
+            os.environ["TZ"] = old
+        time.tzset()
