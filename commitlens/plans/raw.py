@@ -84,3 +84,13 @@ def bot_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     from commitlens.operators import models as M
 
     return M.bot_account_detection(_raw(spark, data_dir))
+
+
+def repo_new_authors_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New authors per repository and week, an onboarding trend."""
+    return R.repo_new_authors_per_week(_commits(spark, data_dir))
+
+
+def repo_weekly_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits and active authors per repository and week."""
+    return R.repo_weekly_commits(_commits(spark, data_dir))
