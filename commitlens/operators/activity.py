@@ -1,10 +1,11 @@
 """How activity unfolds over time: daily series, runs of days, gaps, sessions.
 
 Per-name sequence logic (gaps, sessions) never sorts all commits of one name
-in a single task.  Commits are cut into (name, UTC day) buckets; neighbours are
-found inside a bucket with a window, and across buckets from one summary row
-per bucket.  A name holding a third of all commits is therefore spread over
-as many tasks as it has active days.  Runs of days first reduce commits to
+in a single task.  Commits are cut into (name, UTC hour) buckets; neighbours
+are found inside a bucket with a window, and across buckets from one summary
+row per bucket.  A name holding a third of all commits is therefore spread
+over as many tasks as it has active hours, and the per-name summary windows
+see at most 24 rows per day of history.  Runs of days first reduce commits to
 distinct (name, date) pairs, which bounds every window by the calendar.
 """
 
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitlens.functions.dates import local_date
+from commitlens.functions.dates import local_date, utc_wall_clock
 
 _US = 1_000_000
 
@@ -135,7 +136,7 @@ def _with_previous(commits: DataFrame) -> DataFrame:
     rows = commits.where(F.col("committer_name").isNotNull()).select(
         "committer_name",
         F.col("committer_date").alias("ts"),
-        local_date("committer_date").alias("bucket"),
+        F.date_trunc("hour", utc_wall_clock("committer_date")).alias("bucket"),
     )
     in_bucket = Window.partitionBy("committer_name", "bucket").orderBy("ts")
     rows = rows.withColumn("prev_in_bucket", F.lag("ts").over(in_bucket))
@@ -172,7 +173,7 @@ def commit_sessions(commits: DataFrame, gap_minutes: int = 120) -> DataFrame:
 
     A commit starts a session when it has no predecessor or follows it by
     more than the gap.  Each commit's session start is the latest start at or
-    before it: found inside its day bucket, else carried from earlier buckets.
+    before it: found inside its hour bucket, else carried from earlier buckets.
     """
     gap_us = int(gap_minutes) * 60 * _US
     rows = _with_previous(commits).withColumn(
@@ -182,10 +183,12 @@ def commit_sessions(commits: DataFrame, gap_minutes: int = 120) -> DataFrame:
             F.col("ts"),
         ),
     )
+    # A range frame makes commits with equal times peers: whichever of them
+    # carries the start flag, all of them see it, whatever their tie order.
     in_bucket = (
         Window.partitionBy("committer_name", "bucket")
         .orderBy("ts")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     rows = rows.withColumn("start_in_bucket", F.max("start_flag").over(in_bucket))
     carried = rows.groupBy("committer_name", "bucket").agg(F.max("start_flag").alias("bucket_start"))

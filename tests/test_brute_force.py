@@ -112,3 +112,19 @@ def test_long_chain_converges(spark):
     edges = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(300)]
     got = {r["node"]: r["component"] for r in I.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert set(got.values()) == {"n0000"} and len(got) == 301
+
+
+def test_sessions_with_equal_times_across_hour_buckets(spark):
+    rows = [
+        ("t1", "Ben", "b@example.com", "2024-01-04T11:57:00Z"),
+        ("t2", "Ben", "b@example.com", "2024-01-04T13:34:00Z"),
+        ("t3", "Ben", "b@example.com", "2024-01-04T13:34:00Z"),
+        ("t4", "Ben", "b@example.com", "2024-01-04T13:34:00Z"),
+    ]
+    for gap in (1, 120):
+        got = {
+            (r["session_start"].replace(tzinfo=None), r["num_commits"])
+            for r in A.commit_sessions(commits_frame(spark, rows).repartition(3), gap).collect()
+        }
+        expected = {(s, n) for _, s, _, n in python_sessions(rows, gap)}
+        assert got == expected
