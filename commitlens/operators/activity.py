@@ -73,7 +73,8 @@ def rolling_7day_commits(commits: DataFrame) -> DataFrame:
 
 def commit_spike_days(commits: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Days whose count exceeds mean + ``sigmas`` x population std of the series."""
-    series = filled_daily_counts(commits)
+    # One row per calendar day: kept so the statistics and the filter share one scan.
+    series = filled_daily_counts(commits).persist()
     stats = series.agg(F.avg("num_commits").alias("m"), F.stddev_pop("num_commits").alias("s")).first()
     if stats is None or stats["m"] is None:
         return series.where(F.lit(False))

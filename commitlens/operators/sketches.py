@@ -45,7 +45,8 @@ def heavy_committers(commits: DataFrame, min_share: float = 0.01) -> DataFrame:
     memory per task is bounded by the names that task sees; the share is exact,
     well within any approximation bound.
     """
-    counts = commits_per_committer(commits)
+    # One row per name: kept so the total and the filter share one scan.
+    counts = commits_per_committer(commits).persist()
     total = counts.agg(F.sum("num_counts").alias("n")).first()["n"]
     if not total:
         return counts.select("committer_name", F.lit(None).cast("double").alias("approx_share")).where(F.lit(False))
