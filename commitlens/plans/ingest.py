@@ -42,11 +42,11 @@ def load_key(loaded_at) -> str:
 
 
 def marker_set(spark: SparkSession, path: str) -> bool:
-    """True once a marker write has committed.
+    """True once a write to ``path`` has committed.
 
     Files become visible only at job commit (an interrupted write leaves only
-    a hidden temporary folder), so listing the folder is enough; no Spark job
-    runs.
+    a hidden temporary folder, and even an empty result leaves one file), so
+    listing the folder is enough; no Spark job runs.
     """
     try:
         return len(spark.read.schema("done boolean").parquet(path).inputFiles()) > 0
@@ -79,12 +79,13 @@ def stage_load(
     """
     S.create_commits_table(spark, store_path)
     work = work or load_folder(store_path, loaded_at)
-    if not marker_set(spark, f"{work}/staged.ok"):
+    # The staged rows are written last, so their committed files are the
+    # marker that the reports before them are complete too.
+    if not marker_set(spark, f"{work}/staged"):
         rows = compute(S.read_store(spark, store_path))
-        rows.write.mode("overwrite").parquet(f"{work}/staged")
         if reports is not None:
             reports(work)
-        set_marker(spark, f"{work}/staged.ok")
+        rows.write.mode("overwrite").parquet(f"{work}/staged")
     return spark.read.parquet(f"{work}/staged")
 
 
@@ -276,7 +277,7 @@ def load_records(
         V.rejected(checked).select("batch_id", "commit_id", "reason").write.mode("overwrite").parquet(
             f"{work}/quarantine"
         )
-        V.duplicate_commit_ids(records).write.mode("overwrite").parquet(f"{work}/repeated_ids")
+        V.duplicate_commit_ids(checked).write.mode("overwrite").parquet(f"{work}/repeated_ids")
 
     try:
         staged = run_staged_load(spark, store_path, loaded_at, compute, reports)
