@@ -13,6 +13,7 @@ Keeping ids unique relies on one writer per table at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -29,7 +30,7 @@ from commitlens.sources.tables import read_table
 
 
 
-def _as_utc(value) -> datetime:
+def as_utc(value) -> datetime:
     if isinstance(value, str):
         value = datetime.fromisoformat(value.replace("Z", "+00:00"))
     if value.tzinfo is None:
@@ -38,7 +39,7 @@ def _as_utc(value) -> datetime:
 
 
 def load_key(loaded_at) -> str:
-    return _as_utc(loaded_at).strftime("%Y%m%dT%H%M%S%fZ")
+    return as_utc(loaded_at).strftime("%Y%m%dT%H%M%S%fZ")
 
 
 def marker_set(spark: SparkSession, path: str) -> bool:
@@ -67,8 +68,8 @@ def stage_load(
     spark: SparkSession,
     store_path: str,
     loaded_at,
-    compute: "callable",
-    reports: "callable | None" = None,
+    compute: Callable[[DataFrame], DataFrame],
+    reports: Callable[[str], None] | None = None,
     work: str | None = None,
 ) -> DataFrame:
     """Compute once and save the rows one load appends; later calls reuse them.
@@ -105,8 +106,8 @@ def run_staged_load(
     spark: SparkSession,
     store_path: str,
     loaded_at,
-    compute: "callable",
-    reports: "callable | None" = None,
+    compute: Callable[[DataFrame], DataFrame],
+    reports: Callable[[str], None] | None = None,
     work: str | None = None,
 ) -> DataFrame:
     """Stage, then append; safe to run again after a stop at any point."""
@@ -252,7 +253,7 @@ def default_batch_clock(stored: DataFrame) -> datetime:
     value = stored.agg(F.max("created_at")).first()[0]
     if value is None:
         return datetime.now(timezone.utc).replace(microsecond=0)
-    return _as_utc(value).replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
+    return as_utc(value).replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
 
 
 def load_records(

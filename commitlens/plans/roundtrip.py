@@ -18,8 +18,8 @@ def default_record_clock(records: DataFrame):
     """Start of the UTC day after the newest valid date in the records."""
     newest = newest_instant(records.select(parse_iso_instant(F.col("committer_date")).alias("d")), "d")
     if newest is None:
-        return G._as_utc("1970-01-01T00:00:00Z")
-    return G._as_utc(newest).replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
+        return G.as_utc("1970-01-01T00:00:00Z")
+    return G.as_utc(newest).replace(hour=0, minute=0, second=0, microsecond=0) + timedelta(days=1)
 
 
 def load_roundtrip(
@@ -38,7 +38,7 @@ def load_roundtrip(
     records = read_table(spark, data_dir, "commit_records")
     path = store_path or scratch_path(spark, "roundtrip-store")
     loaded_1 = default_record_clock(records) if loaded_1 is None else loaded_1
-    loaded_2 = G._as_utc(loaded_1) + timedelta(days=1) if loaded_2 is None else loaded_2
+    loaded_2 = G.as_utc(loaded_1) + timedelta(days=1) if loaded_2 is None else loaded_2
     S.create_commits_table(spark, path)
     G.load_records(spark, records, path, loaded_1)
     G.load_records(spark, records, path, loaded_2)
