@@ -70,14 +70,49 @@ def utc_wall_clock(ts: Column | str) -> Column:
 def wall_clock(ts: Column | str, tz: str = "UTC") -> Column:
     """An instant as a TIMESTAMP_NTZ wall clock in zone ``tz`` (DST aware)."""
     utc = utc_wall_clock(ts)
-    if tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC"):
+    if _is_utc(tz):
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
+US_PER_HOUR = 3_600_000_000
+US_PER_DAY = 86_400_000_000
+
+
+def _is_utc(tz: str) -> bool:
+    return tz.upper() in ("UTC", "Z", "GMT", "ETC/UTC")
+
+
+def wall_micros(ts: Column | str, tz: str = "UTC") -> Column:
+    """Microseconds since 1970-01-01 00:00 of the wall clock in ``tz``.
+
+    For UTC this is the instant's own epoch value, so calendar parts come
+    from integer arithmetic without any date conversion per row.
+    """
+    if _is_utc(tz):
+        return F.unix_micros(_col(ts))
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return F.timestamp_diff("MICROSECOND", epoch, wall_clock(ts, tz))
+
+
+def day_number(micros: Column) -> Column:
+    """Days since 1970-01-01 of a wall-clock microsecond value."""
+    return F.floor(micros / F.lit(US_PER_DAY))
+
+
+def hour_of_day(micros: Column) -> Column:
+    """Hour 0-23 of a wall-clock microsecond value."""
+    return F.pmod(F.floor(micros / F.lit(US_PER_HOUR)), F.lit(24)).cast("int")
+
+
+def weekday_index(micros: Column) -> Column:
+    """0 for Monday through 6 for Sunday (1970-01-01 was a Thursday)."""
+    return F.pmod(day_number(micros) + 3, F.lit(7)).cast("int")
+
+
 def local_date(ts: Column | str, tz: str = "UTC") -> Column:
     """Calendar date of an instant in zone ``tz``."""
-    return F.to_date(wall_clock(ts, tz))
+    return F.date_from_unix_date(day_number(wall_micros(ts, tz)).cast("int"))
 
 
 def week_start(date: Column | str) -> Column:
@@ -85,11 +120,6 @@ def week_start(date: Column | str) -> Column:
     return F.date_trunc("week", _col(date)).cast("date")
 
 
-def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since the epoch of an instant (floor)."""
-    return F.unix_seconds(_col(ts))
-
-
 def newest_instant(df, column: str):
     """The latest instant in ``column`` as an aware UTC datetime (None if empty).
 

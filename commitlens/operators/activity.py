@@ -1,9 +1,9 @@
 """How activity unfolds over time: daily series, runs of days, gaps, sessions.
 
 Per-name sequence logic (gaps, sessions) never sorts all commits of one name
-in a single task.  Commits are cut into (name, UTC hour) buckets; neighbours
-are found inside a bucket with a window, and across buckets from one summary
-row per bucket.  A name holding a third of all commits is therefore spread
+in a single task.  Commits are cut into (name, UTC hour) buckets, keyed by
+integer epoch microseconds; neighbours are found inside a bucket with a
+window, and across buckets from one summary row per bucket.  A name holding a third of all commits is therefore spread
 over as many tasks as it has active hours, and the per-name summary windows
 see at most 24 rows per day of history.  Runs of days first reduce commits to
 distinct (name, date) pairs, which bounds every window by the calendar.
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitlens.functions.dates import local_date, utc_wall_clock
+from commitlens.functions.dates import US_PER_HOUR, local_date
 
 _US = 1_000_000
 
@@ -131,21 +131,12 @@ def current_day_streaks(commits: DataFrame, as_of_date) -> DataFrame:
     )
 
 
-def _with_previous(commits: DataFrame) -> DataFrame:
-    """Named commits with ``ts``, ``bucket`` and ``prev``: the previous commit
-    time of the same name (null for its first commit)."""
-    rows = commits.where(F.col("committer_name").isNotNull()).select(
+def _named_micros(commits: DataFrame) -> DataFrame:
+    """committer_name, us (epoch microseconds) and bucket (UTC hour number)."""
+    return commits.where(F.col("committer_name").isNotNull()).select(
         "committer_name",
-        F.col("committer_date").alias("ts"),
-        F.date_trunc("hour", utc_wall_clock("committer_date")).alias("bucket"),
-    )
-    in_bucket = Window.partitionBy("committer_name", "bucket").orderBy("ts")
-    rows = rows.withColumn("prev_in_bucket", F.lag("ts").over(in_bucket))
-    summary = rows.groupBy("committer_name", "bucket").agg(F.max("ts").alias("bucket_last"))
-    across = Window.partitionBy("committer_name").orderBy("bucket")
-    summary = summary.withColumn("prev_bucket_last", F.lag("bucket_last").over(across))
-    return rows.join(summary.select("committer_name", "bucket", "prev_bucket_last"), ["committer_name", "bucket"]).select(
-        "committer_name", "bucket", "ts", F.coalesce("prev_in_bucket", "prev_bucket_last").alias("prev")
+        F.unix_micros("committer_date").alias("us"),
+        F.floor(F.unix_micros("committer_date") / F.lit(US_PER_HOUR)).alias("bucket"),
     )
 
 
@@ -153,19 +144,35 @@ def activity_gaps(commits: DataFrame) -> DataFrame:
     """Per name with two or more commits, the longest quiet period.
 
     max_gap_seconds is in whole seconds; gap_start is the earlier time of the
-    first (earliest) of the largest gaps.
+    first (earliest) of the largest gaps.  Candidate gaps are the neighbours
+    inside each (name, hour) bucket plus, from one summary row per bucket, the
+    step from a bucket's first commit back to the previous bucket's last; no
+    row is joined back to anything.
     """
-    gaps = _with_previous(commits).where(F.col("prev").isNotNull())
-    gaps = gaps.select(
-        "committer_name",
-        F.col("prev").alias("gap_start"),
-        F.floor((F.unix_micros("ts") - F.unix_micros("prev")) / _US).cast("bigint").alias("gap"),
+    rows = _named_micros(commits)
+    in_bucket = Window.partitionBy("committer_name", "bucket").orderBy("us")
+    inside = (
+        rows.withColumn("prev", F.lag("us").over(in_bucket))
+        .where(F.col("prev").isNotNull())
+        .select("committer_name", F.col("prev").alias("start"), (F.col("us") - F.col("prev")).alias("gap"))
+    )
+    summary = rows.groupBy("committer_name", "bucket").agg(F.min("us").alias("lo"), F.max("us").alias("hi"))
+    across = Window.partitionBy("committer_name").orderBy("bucket")
+    between = (
+        summary.withColumn("prev", F.lag("hi").over(across))
+        .where(F.col("prev").isNotNull())
+        .select("committer_name", F.col("prev").alias("start"), (F.col("lo") - F.col("prev")).alias("gap"))
     )
-    best = gaps.groupBy("committer_name").agg(
-        F.min(F.struct((-F.col("gap")).alias("neg"), F.col("gap_start"))).alias("b")
+    seconds = F.floor(F.col("gap") / _US).cast("bigint")
+    best = (
+        inside.unionByName(between)
+        .groupBy("committer_name")
+        .agg(F.min(F.struct((-seconds).alias("neg"), F.col("start"))).alias("b"))
     )
     return best.select(
-        "committer_name", (-F.col("b.neg")).cast("bigint").alias("max_gap_seconds"), F.col("b.gap_start").alias("gap_start")
+        "committer_name",
+        (-F.col("b.neg")).cast("bigint").alias("max_gap_seconds"),
+        F.timestamp_micros(F.col("b.start")).alias("gap_start"),
     )
 
 
@@ -173,34 +180,43 @@ def commit_sessions(commits: DataFrame, gap_minutes: int = 120) -> DataFrame:
     """Work sessions per name: commits at most ``gap_minutes`` apart.
 
     A commit starts a session when it has no predecessor or follows it by
-    more than the gap.  Each commit's session start is the latest start at or
-    before it: found inside its hour bucket, else carried from earlier buckets.
+    more than the gap.  Inside a (name, hour) bucket, starts after the first
+    commit are found with a window; whether the bucket's first commit starts a
+    session, and which session it continues otherwise, comes from one summary
+    row per bucket.  That per-bucket value is the only thing joined back.
     """
-    gap_us = int(gap_minutes) * 60 * _US
-    rows = _with_previous(commits).withColumn(
-        "start_flag",
-        F.when(
-            F.col("prev").isNull() | ((F.unix_micros("ts") - F.unix_micros("prev")) > F.lit(gap_us)),
-            F.col("ts"),
-        ),
-    )
+    gap = int(gap_minutes) * 60 * _US
+    rows = _named_micros(commits)
+    in_bucket = Window.partitionBy("committer_name", "bucket").orderBy("us")
     # A range frame makes commits with equal times peers: whichever of them
     # carries the start flag, all of them see it, whatever their tie order.
-    in_bucket = (
-        Window.partitionBy("committer_name", "bucket")
-        .orderBy("ts")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    rows = rows.withColumn("start_in_bucket", F.max("start_flag").over(in_bucket))
-    carried = rows.groupBy("committer_name", "bucket").agg(F.max("start_flag").alias("bucket_start"))
-    earlier = (
-        Window.partitionBy("committer_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = carried.withColumn("carry", F.max("bucket_start").over(earlier))
-    rows = rows.join(carried.select("committer_name", "bucket", "carry"), ["committer_name", "bucket"])
-    rows = rows.withColumn("session_start", F.coalesce("start_in_bucket", "carry"))
-    return rows.groupBy("committer_name", "session_start").agg(
-        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("num_commits")
+    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("prev", F.lag("us").over(in_bucket))
+    rows = rows.withColumn(
+        "flag", F.when(F.col("prev").isNotNull() & ((F.col("us") - F.col("prev")) > F.lit(gap)), F.col("us"))
+    )
+    rows = rows.withColumn("start_in_bucket", F.max("flag").over(upto))
+    summary = rows.groupBy("committer_name", "bucket").agg(
+        F.min("us").alias("lo"), F.max("us").alias("hi"), F.max("flag").alias("last_flag")
+    )
+    across = Window.partitionBy("committer_name").orderBy("bucket")
+    summary = summary.withColumn("prev_hi", F.lag("hi").over(across))
+    summary = summary.withColumn(
+        "first_start",
+        F.when(F.col("prev_hi").isNull() | ((F.col("lo") - F.col("prev_hi")) > F.lit(gap)), F.col("lo")),
+    )
+    summary = summary.withColumn("last_start", F.greatest("last_flag", "first_start"))
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("incoming", F.coalesce("first_start", F.max("last_start").over(earlier)))
+    joined = rows.join(summary.select("committer_name", "bucket", "incoming"), ["committer_name", "bucket"])
+    sessions = joined.groupBy(
+        "committer_name", F.coalesce("start_in_bucket", "incoming").alias("start")
+    ).agg(F.max("us").alias("end"), F.count(F.lit(1)).alias("num_commits"))
+    return sessions.select(
+        "committer_name",
+        F.timestamp_micros("start").alias("session_start"),
+        F.timestamp_micros("end").alias("session_end"),
+        "num_commits",
     )
 
 

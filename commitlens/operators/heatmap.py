@@ -6,18 +6,17 @@ pruned scan, a partial aggregate, one tiny exchange and a final aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from commitlens.functions.dates import wall_clock, written_wall_clock
+from commitlens.functions.dates import hour_of_day, wall_micros, weekday_index, written_wall_clock
 from commitlens.functions.timeparts import (
     BLOCK_COLUMNS,
     BLOCKS,
-    day_pos,
+    day_label,
     even_hour_block,
     hour_block,
     time_parts,
-    weekday,
 )
 
 
@@ -33,8 +32,22 @@ def commit_time_parts(commits: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
-def _cells(frame: DataFrame, keys: list[str]) -> DataFrame:
-    return frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_commits"))
+def _hour_cells(frame: DataFrame, keys: list[str], micros: Column) -> DataFrame:
+    """Rows per (keys, weekday index, hour): integer keys, so the per-row work
+    is arithmetic; labels are attached to the aggregated cells afterwards."""
+    return frame.groupBy(
+        *keys, weekday_index(micros).alias("d"), hour_of_day(micros).alias("h")
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _labelled(cells: DataFrame, keys: list[str], block=hour_block) -> DataFrame:
+    """Sum hour cells into (keys, day_pos, day, hour_block) cells."""
+    return cells.groupBy(
+        *keys,
+        (F.col("d") + 1).cast("int").alias("day_pos"),
+        day_label(F.col("d")).alias("day"),
+        block(F.col("h")).alias("hour_block"),
+    ).agg(F.sum("n").cast("bigint").alias("num_commits"))
 
 
 def _calendar_order(cells: DataFrame, *keys: str) -> DataFrame:
@@ -48,11 +61,8 @@ def _calendar_order(cells: DataFrame, *keys: str) -> DataFrame:
 
 def heatmap_counts(commits: DataFrame, tz: str = "UTC") -> DataFrame:
     """day_pos, day, hour_block, num_commits for observed cells, calendar order."""
-    parts = time_parts("committer_date", tz)
-    cells = commits.select(
-        parts["day_pos"].alias("day_pos"), parts["day"].alias("day"), parts["hour_block"].alias("hour_block")
-    )
-    return _calendar_order(_cells(cells, ["day_pos", "day", "hour_block"]), "day_pos", "hour_block")
+    cells = _hour_cells(commits, [], wall_micros("committer_date", tz))
+    return _calendar_order(_labelled(cells, []), "day_pos", "hour_block")
 
 
 def heatmap_matrix(commits: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -61,33 +71,28 @@ def heatmap_matrix(commits: DataFrame, tz: str = "UTC") -> DataFrame:
     The block labels are given to ``pivot`` so no extra job discovers them and
     the schema is the same whatever the data holds.
     """
-    parts = time_parts("committer_date", tz)
-    cells = commits.select(
-        parts["day_pos"].alias("day_pos"), parts["day"].alias("day"), parts["hour_block"].alias("hour_block")
-    )
-    wide = cells.groupBy("day_pos", "day").pivot("hour_block", BLOCKS).agg(F.count(F.lit(1)))
+    cells = _labelled(_hour_cells(commits, [], wall_micros("committer_date", tz)), [])
+    wide = cells.groupBy("day_pos", "day").pivot("hour_block", BLOCKS).agg(F.first("num_commits"))
     renamed = [F.col(f"`{b}`").cast("bigint").alias(c) for b, c in zip(BLOCKS, BLOCK_COLUMNS)]
     return _calendar_order(wide, "day_pos").select("day", *renamed)
 
 
 def even_block_heatmap(commits: DataFrame) -> DataFrame:
     """Heatmap counts with even blocks (0-2 is '00-03'), UTC."""
-    wall = wall_clock("committer_date")
-    cells = commits.select(
-        day_pos(wall).alias("day_pos"),
-        weekday(wall).alias("day"),
-        even_hour_block(F.hour(wall)).alias("hour_block"),
-    )
-    return _calendar_order(_cells(cells, ["day_pos", "day", "hour_block"]), "day_pos", "hour_block")
+    cells = _hour_cells(commits, [], wall_micros("committer_date"))
+    return _calendar_order(_labelled(cells, [], even_hour_block), "day_pos", "hour_block")
 
 
 def hourly_heatmap(commits: DataFrame) -> DataFrame:
     """Counts per weekday and single UTC hour."""
-    wall = wall_clock("committer_date")
-    cells = commits.select(
-        day_pos(wall).alias("day_pos"), weekday(wall).alias("day"), F.hour(wall).cast("int").alias("hour")
+    cells = _hour_cells(commits, [], wall_micros("committer_date"))
+    out = cells.select(
+        (F.col("d") + 1).cast("int").alias("day_pos"),
+        day_label(F.col("d")).alias("day"),
+        F.col("h").alias("hour"),
+        F.col("n").alias("num_commits"),
     )
-    return _calendar_order(_cells(cells, ["day_pos", "day", "hour"]), "day_pos", "hour")
+    return _calendar_order(out, "day_pos", "hour")
 
 
 def local_time_heatmap(records: DataFrame) -> DataFrame:
@@ -96,22 +101,16 @@ def local_time_heatmap(records: DataFrame) -> DataFrame:
     ``records`` holds one row per commit with ``date_text``; the wall clock is
     the one written in the text, before its offset is applied.
     """
-    wall = written_wall_clock(F.col("date_text"))
-    cells = records.select(
-        day_pos(wall).alias("day_pos"), weekday(wall).alias("day"), hour_block(F.hour(wall)).alias("hour_block")
-    )
-    return _calendar_order(_cells(cells, ["day_pos", "day", "hour_block"]), "day_pos", "hour_block")
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    micros = F.timestamp_diff("MICROSECOND", epoch, written_wall_clock(F.col("date_text")))
+    cells = _hour_cells(records, [], micros)
+    return _calendar_order(_labelled(cells, []), "day_pos", "hour_block")
 
 
 def committer_heatmap_profile(commits: DataFrame) -> DataFrame:
     """Each name's share of its commits in every observed (day, hour_block)."""
-    parts = time_parts("committer_date")
-    cells = (
-        commits.where(F.col("committer_name").isNotNull())
-        .select("committer_name", parts["day"].alias("day"), parts["hour_block"].alias("hour_block"))
-        .groupBy("committer_name", "day", "hour_block")
-        .agg(F.count(F.lit(1)).alias("num_commits"))
-    )
+    named = commits.where(F.col("committer_name").isNotNull())
+    cells = _labelled(_hour_cells(named, ["committer_name"], wall_micros("committer_date")), ["committer_name"])
     # The per-name total is a second aggregate over at most 56 cells per
     # name, joined back on the name; no window buffers a whole name.
     totals = cells.groupBy("committer_name").agg(F.sum("num_commits").alias("total"))
@@ -122,23 +121,15 @@ def committer_heatmap_profile(commits: DataFrame) -> DataFrame:
 
 def heatmap_per_repo(raw: DataFrame) -> DataFrame:
     """Heatmap cells per repository over deduplicated raw commits (UTC)."""
-    parts = time_parts("committer_date")
-    cells = raw.select("repo_url", parts["day"].alias("day"), parts["hour_block"].alias("hour_block"))
-    return _cells(cells, ["repo_url", "day", "hour_block"])
+    cells = _labelled(_hour_cells(raw, ["repo_url"], wall_micros("committer_date")), ["repo_url"])
+    return cells.select("repo_url", "day", "hour_block", "num_commits")
 
 
 def activity_report(commits: DataFrame, k: int = 5, tz: str = "UTC") -> DataFrame:
     """Top names, longest span and heatmap from one pass over ``commits``."""
-    parts = time_parts("committer_date", tz)
+    micros = wall_micros("committer_date", tz)
     base = (
-        commits.select(
-            "committer_name",
-            "committer_date",
-            parts["day_pos"].alias("day_pos"),
-            parts["day"].alias("day"),
-            parts["hour_block"].alias("hour_block"),
-        )
-        .groupBy("committer_name", "day_pos", "day", "hour_block")
+        commits.groupBy("committer_name", weekday_index(micros).alias("d"), hour_of_day(micros).alias("h"))
         .agg(F.count(F.lit(1)).alias("n"), F.min("committer_date").alias("lo"), F.max("committer_date").alias("hi"))
         .persist()
     )
@@ -167,13 +158,13 @@ def activity_report(commits: DataFrame, k: int = 5, tz: str = "UTC") -> DataFram
         empty.alias("hour_block"),
         F.col("s").alias("value"),
     )
-    heat = base.groupBy("day_pos", "day", "hour_block").agg(F.sum("n").cast("bigint").alias("value"))
+    heat = _labelled(base.groupBy("d", "h").agg(F.sum("n").alias("n")), [])
     heat = _calendar_order(heat, "day_pos", "hour_block").select(
         F.lit("heatmap").alias("section"),
         F.lit(None).cast("int").alias("rank"),
         empty.alias("committer_name"),
         "day",
         "hour_block",
-        "value",
+        F.col("num_commits").alias("value"),
     )
     return top.unionByName(span).unionByName(heat)

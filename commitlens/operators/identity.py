@@ -73,15 +73,22 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     return labels.unionByName(roots)
 
 
-def identity_clusters(commits: DataFrame) -> DataFrame:
-    """kind ('name' | 'email'), value, cluster_key (smallest email of the cluster)."""
-    email_id = F.concat(F.lit(_EMAIL), F.lower("committer_email"))
+def _identity_pairs(commits: DataFrame) -> DataFrame:
+    """Rows per (lower-cased email, exact name): the only input the identity
+    queries need, one scan of the commits, bounded by distinct identities."""
+    return (
+        commits.where(F.col("committer_email").isNotNull())
+        .groupBy(F.lower("committer_email").alias("email_lc"), "committer_name")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def _clusters_from_pairs(pairs: DataFrame) -> DataFrame:
+    email_id = F.concat(F.lit(_EMAIL), F.col("email_lc"))
     name_id = F.concat(F.lit(_NAME), F.col("committer_name"))
-    rows = commits.where(F.col("committer_email").isNotNull())
-    edges = rows.where(F.col("committer_name").isNotNull()).select(name_id.alias("src"), email_id.alias("dst")).distinct()
-    nodes = rows.select(email_id.alias("node")).unionByName(
-        rows.where(F.col("committer_name").isNotNull()).select(name_id.alias("node"))
-    ).distinct()
+    named = pairs.where(F.col("committer_name").isNotNull())
+    edges = named.select(name_id.alias("src"), email_id.alias("dst")).distinct()
+    nodes = pairs.select(email_id.alias("node")).unionByName(named.select(name_id.alias("node"))).distinct()
     comps = connected_components(edges)
     labelled = nodes.join(comps, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return labelled.select(
@@ -91,19 +98,18 @@ def identity_clusters(commits: DataFrame) -> DataFrame:
     )
 
 
+def identity_clusters(commits: DataFrame) -> DataFrame:
+    """kind ('name' | 'email'), value, cluster_key (smallest email of the cluster)."""
+    return _clusters_from_pairs(_identity_pairs(commits).persist())
+
+
 def top_committers_by_identity(commits: DataFrame, k: int = 5) -> DataFrame:
     """The k clusters with the most commits and the most frequent name of each."""
-    clusters = identity_clusters(commits).where(F.col("kind") == "email").select(
+    pairs = _identity_pairs(commits).persist()
+    clusters = _clusters_from_pairs(pairs).where(F.col("kind") == "email").select(
         F.col("value").alias("email_lc"), "cluster_key"
     )
-    per_name = (
-        commits.select(F.lower("committer_email").alias("email_lc"), "committer_name")
-        .groupBy("email_lc", "committer_name")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(clusters, "email_lc")
-        .groupBy("cluster_key", "committer_name")
-        .agg(F.sum("n").alias("n"))
-    )
+    per_name = pairs.join(clusters, "email_lc").groupBy("cluster_key", "committer_name").agg(F.sum("n").alias("n"))
     named_best = F.min(
         F.when(F.col("committer_name").isNotNull(), F.struct((-F.col("n")).alias("neg"), F.col("committer_name")))
     )

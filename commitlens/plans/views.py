@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.functions.dates import wall_clock
-from commitlens.functions.timeparts import hour_block, weekday
+from commitlens.functions.timeparts import hour_block, time_parts
 from commitlens.plans import store as S
 
 # Commits per weekday, asked as SQL over the extended view.
@@ -24,8 +23,8 @@ def register_commit_views(spark: SparkSession, commits: DataFrame, tz: str = "UT
     """Register ``commits``, ``commits_view`` and ``commits_extended``; return the last."""
     commits = commits.select(*S.STORED_COLUMNS)
     commits.createOrReplaceTempView("commits")
-    wall = wall_clock("committer_date", tz)
-    view = commits.withColumns({"day": weekday(wall), "hour": F.hour(wall).cast("int")})
+    parts = time_parts("committer_date", tz)
+    view = commits.withColumns({"day": parts["day"], "hour": parts["hour"]})
     view.createOrReplaceTempView("commits_view")
     extended = spark.table("commits_view").withColumn("hour_block", hour_block(F.col("hour")))
     extended.createOrReplaceTempView("commits_extended")
