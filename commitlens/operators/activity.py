@@ -150,11 +150,18 @@ def activity_gaps(commits: DataFrame) -> DataFrame:
     row is joined back to anything.
     """
     rows = _named_micros(commits)
-    in_bucket = Window.partitionBy("committer_name", "bucket").orderBy("us")
+    bucket = Window.partitionBy("committer_name", "bucket")
+    seconds = F.floor(F.col("gap") / _US).cast("bigint")
+    # Only each bucket's largest in-bucket gaps go on, about one row per
+    # (name, hour); the unordered window reuses the bucket sort.
     inside = (
-        rows.withColumn("prev", F.lag("us").over(in_bucket))
+        rows.withColumn("prev", F.lag("us").over(bucket.orderBy("us")))
         .where(F.col("prev").isNotNull())
-        .select("committer_name", F.col("prev").alias("start"), (F.col("us") - F.col("prev")).alias("gap"))
+        .select("committer_name", "bucket", F.col("prev").alias("start"), (F.col("us") - F.col("prev")).alias("gap"))
+        .withColumn("s", seconds)
+        .withColumn("bucket_best", F.max("s").over(bucket))
+        .where(F.col("s") == F.col("bucket_best"))
+        .select("committer_name", "start", "gap")
     )
     summary = rows.groupBy("committer_name", "bucket").agg(F.min("us").alias("lo"), F.max("us").alias("hi"))
     across = Window.partitionBy("committer_name").orderBy("bucket")
@@ -163,7 +170,6 @@ def activity_gaps(commits: DataFrame) -> DataFrame:
         .where(F.col("prev").isNotNull())
         .select("committer_name", F.col("prev").alias("start"), (F.col("lo") - F.col("prev")).alias("gap"))
     )
-    seconds = F.floor(F.col("gap") / _US).cast("bigint")
     best = (
         inside.unionByName(between)
         .groupBy("committer_name")
