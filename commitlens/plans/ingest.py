@@ -13,6 +13,8 @@ Keeping ids unique relies on one writer per table at a time.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -42,21 +44,49 @@ def load_key(loaded_at) -> str:
     return as_utc(loaded_at).strftime("%Y%m%dT%H%M%S%fZ")
 
 
-def marker_set(spark: SparkSession, path: str) -> bool:
-    """True once a write to ``path`` has committed.
+def committed_attempt(spark: SparkSession, base: str) -> str | None:
+    """The first committed ``<base>/attempt=<id>`` folder, or None.
 
     Files become visible only at job commit (an interrupted write leaves only
     a hidden temporary folder, and even an empty result leaves one file), so
-    listing the folder is enough; no Spark job runs.
+    listing is enough; no Spark job runs.
     """
     try:
-        return len(spark.read.schema("done boolean").parquet(path).inputFiles()) > 0
+        files = spark.read.parquet(base).inputFiles()
     except AnalysisException:
-        return False
+        return None
+    attempts = sorted({m.group(1) for f in files for m in [re.search(r"/attempt=([0-9a-f]+)/", f)] if m})
+    return f"{base}/attempt={attempts[0]}" if attempts else None
+
+
+def write_once(spark: SparkSession, df: DataFrame, base: str) -> str:
+    """Write ``df`` below ``base`` unless an earlier attempt already committed.
+
+    Each attempt gets a new folder and nothing is ever overwritten or
+    deleted; readers use the first committed attempt.
+    """
+    found = committed_attempt(spark, base)
+    if found is not None:
+        return found
+    path = f"{base}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_once(spark: SparkSession, base: str) -> DataFrame:
+    """What ``write_once`` stored below ``base``."""
+    found = committed_attempt(spark, base)
+    if found is None:
+        raise FileNotFoundError(f"nothing committed below {base}")
+    return spark.read.parquet(found)
+
+
+def marker_set(spark: SparkSession, path: str) -> bool:
+    return committed_attempt(spark, path) is not None
 
 
 def set_marker(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([(True,)], "done boolean").coalesce(1).write.mode("overwrite").parquet(path)
+    write_once(spark, spark.createDataFrame([(True,)], "done boolean").coalesce(1), path)
 
 
 def load_folder(store_path: str, loaded_at) -> str:
@@ -86,8 +116,8 @@ def stage_load(
         rows = compute(S.read_store(spark, store_path))
         if reports is not None:
             reports(work)
-        rows.write.mode("overwrite").parquet(f"{work}/staged")
-    return spark.read.parquet(f"{work}/staged")
+        write_once(spark, rows, f"{work}/staged")
+    return read_once(spark, f"{work}/staged")
 
 
 def finish_load(spark: SparkSession, store_path: str, loaded_at, work: str | None = None) -> None:
@@ -95,7 +125,7 @@ def finish_load(spark: SparkSession, store_path: str, loaded_at, work: str | Non
     work = work or load_folder(store_path, loaded_at)
     if marker_set(spark, f"{work}/appended.ok"):
         return
-    staged = spark.read.parquet(f"{work}/staged")
+    staged = read_once(spark, f"{work}/staged")
     # Rows a stopped earlier run already appended are skipped here.
     stored_ids = S.read_store(spark, store_path).select("commit_id")
     S.append_commits(staged.join(stored_ids, "commit_id", "left_anti"), store_path)
@@ -173,14 +203,13 @@ def ingest_pages(
         return new_rows_from_checked(checked, stored, loaded_at)
 
     def reports(work: str) -> None:
-        P.failed_pages(pages).write.mode("overwrite").parquet(f"{work}/failed_requests")
-        V.rejected(checked).select("request_id", "page_no", "commit_id", "reason").write.mode("overwrite").parquet(
-            f"{work}/quarantine"
-        )
-        fetched_per_request(repos, pages).write.mode("overwrite").parquet(f"{work}/fetched_per_request")
-        spark.read.parquet(f"{work}/fetched_per_request").agg(
+        write_once(spark, P.failed_pages(pages), f"{work}/failed_requests")
+        write_once(spark, V.rejected(checked).select("request_id", "page_no", "commit_id", "reason"), f"{work}/quarantine")
+        write_once(spark, fetched_per_request(repos, pages), f"{work}/fetched_per_request")
+        total = read_once(spark, f"{work}/fetched_per_request").agg(
             F.coalesce(F.sum("num_commits"), F.lit(0)).alias("total_commits")
-        ).write.mode("overwrite").parquet(f"{work}/fetched_total")
+        )
+        write_once(spark, total, f"{work}/fetched_total")
 
     try:
         return run_staged_load(spark, store_path, loaded_at, compute, reports).select(*S.STORED_COLUMNS)
@@ -275,10 +304,8 @@ def load_records(
         return batch_rows_from_checked(checked, stored, loaded_at)
 
     def reports(work: str) -> None:
-        V.rejected(checked).select("batch_id", "commit_id", "reason").write.mode("overwrite").parquet(
-            f"{work}/quarantine"
-        )
-        V.duplicate_commit_ids(checked).write.mode("overwrite").parquet(f"{work}/repeated_ids")
+        write_once(spark, V.rejected(checked).select("batch_id", "commit_id", "reason"), f"{work}/quarantine")
+        write_once(spark, V.duplicate_commit_ids(checked), f"{work}/repeated_ids")
 
     try:
         staged = run_staged_load(spark, store_path, loaded_at, compute, reports)
