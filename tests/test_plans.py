@@ -66,3 +66,16 @@ def test_page_ingest_never_shuffles_raw_bodies(spark, sf001):
     plan = plan_text(G.ingest_new_rows(repos, pages, stored, "2025-01-02T00:00:00Z"))
     for exchange in plan.split("Exchange")[1:]:
         assert "body" not in exchange.split("\n")[0]
+
+
+def test_lookback_prunes_months_of_a_partitioned_table(spark, sf001):
+    import tempfile
+
+    from commitlens.plans import store as S
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    S.write_partitioned_copy(read_table(spark, sf001, "commits"), f"{folder}/commits.parquet")
+    df = analysis.commits_in_lookback(spark, folder)
+    plan = plan_text(df)
+    assert "PartitionFilters: [isnotnull(commit_month" in plan and "commit_month#" in plan
+    assert df.count() == analysis.commits_in_lookback(spark, sf001).count()
