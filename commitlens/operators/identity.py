@@ -1,18 +1,12 @@
-"""Connected groups: identity clusters of names and emails, fork families.
-
-Components are found with the alternating large-star / small-star method
-(Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014):
-every round is a pair of joins and aggregates over the edge list, needs
-O(log n) rounds, and never gathers a component in one task.  The edge list is
-checkpointed to the cluster's checkpoint folder every round to cut lineage.
-"""
+"""Connected groups: identity clusters of names and emails, fork families."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commitlens.config import checkpoint_dir
+from commitlens.operators.components import connected_components
+from commitlens.scratch import stored
 
 # Node-id prefixes: emails sort before names, so the smallest node of a
 # cluster is always its smallest email.
@@ -20,59 +14,6 @@ _EMAIL = "0"
 _NAME = "1"
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).unionByName(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    )
-    mins = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-    return (
-        both.join(mins, "a")
-        .where(F.col("b") > F.col("a"))
-        .select(F.col("b").alias("src"), F.col("m").alias("dst"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    oriented = edges.select(
-        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
-    ).where(F.col("hi") != F.col("lo"))
-    mins = oriented.groupBy("hi").agg(F.min("lo").alias("m"))
-    joined = oriented.join(mins, "hi")
-    out = joined.select(F.col("lo").alias("src"), F.col("m").alias("dst")).where(F.col("src") != F.col("dst"))
-    centers = mins.select(F.col("hi").alias("src"), F.col("m").alias("dst"))
-    return out.unionByName(centers).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """node, component (the smallest node id of its component).
-
-    ``edges`` has string columns ``src`` and ``dst``; nodes without edges are
-    not returned.  Stops when every edge points at a star center.
-    """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
-    current = (
-        edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
-        # Done when the edges form a star forest: no destination is itself
-        # the source of an edge, and no source has two destinations.
-        chained = current.select(F.col("dst").alias("src")).join(current.select("src"), "src", "left_semi")
-        forked = current.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        if chained.select("src").unionByName(forked.select("src")).limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
-    roots = current.select(F.col("dst").alias("node")).distinct().withColumn("component", F.col("node"))
-    return labels.unionByName(roots)
-
-
 def _identity_pairs(commits: DataFrame) -> DataFrame:
     """Rows per (lower-cased email, exact name): the only input the identity
     queries need, one scan of the commits, bounded by distinct identities."""
@@ -100,12 +41,12 @@ def _clusters_from_pairs(pairs: DataFrame) -> DataFrame:
 
 def identity_clusters(commits: DataFrame) -> DataFrame:
     """kind ('name' | 'email'), value, cluster_key (smallest email of the cluster)."""
-    return _clusters_from_pairs(_identity_pairs(commits).persist())
+    return _clusters_from_pairs(stored(_identity_pairs(commits), "identities"))
 
 
 def top_committers_by_identity(commits: DataFrame, k: int = 5) -> DataFrame:
     """The k clusters with the most commits and the most frequent name of each."""
-    pairs = _identity_pairs(commits).persist()
+    pairs = stored(_identity_pairs(commits), "identities")
     clusters = _clusters_from_pairs(pairs).where(F.col("kind") == "email").select(
         F.col("value").alias("email_lc"), "cluster_key"
     )
