@@ -150,3 +150,8 @@ def utc_timestamp_ntz(value) -> Column:
     """A literal UTC wall clock (TIMESTAMP_NTZ) from a datetime or ISO text."""
     return utc_wall_clock(utc_timestamp(value))
 
+
+
+def days_before(ts: Column, days: Column) -> Column:
+    """``days`` times 24 hours before ``ts``, whatever the session time zone does meanwhile."""
+    return F.timestamp_micros(F.unix_micros(ts) - days.cast("bigint") * 86_400_000_000)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from commitlens.scratch import stored
 from commitlens.functions.dates import US_PER_HOUR, local_date
 
 _US = 1_000_000
@@ -74,7 +75,7 @@ def rolling_7day_commits(commits: DataFrame) -> DataFrame:
 def commit_spike_days(commits: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Days whose count exceeds mean + ``sigmas`` x population std of the series."""
     # One row per calendar day: kept so the statistics and the filter share one scan.
-    series = filled_daily_counts(commits).persist()
+    series = stored(filled_daily_counts(commits), "daily-counts")
     stats = series.agg(F.avg("num_commits").alias("m"), F.stddev_pop("num_commits").alias("s")).first()
     if stats is None or stats["m"] is None:
         return series.where(F.lit(False))
@@ -82,14 +83,6 @@ def commit_spike_days(commits: DataFrame, sigmas: float = 3.0) -> DataFrame:
     return series.where(F.col("num_commits") > F.lit(threshold))
 
 
-def monthly_commit_counts(commits: DataFrame) -> DataFrame:
-    """Commits and distinct non-null names per UTC month ('yyyy-MM')."""
-    month = F.date_format(local_date("committer_date"), "yyyy-MM")
-    return commits.groupBy(month.alias("commit_month")).agg(
-        F.count(F.lit(1)).alias("num_commits"), F.count_distinct("committer_name").alias("num_committers")
-    )
-
-
 def day_runs(commits: DataFrame, tz: str = "UTC") -> DataFrame:
     """Maximal runs of consecutive commit dates per name.
 
@@ -144,38 +137,31 @@ def activity_gaps(commits: DataFrame) -> DataFrame:
     """Per name with two or more commits, the longest quiet period.
 
     max_gap_seconds is in whole seconds; gap_start is the earlier time of the
-    first (earliest) of the largest gaps.  Candidate gaps are the neighbours
-    inside each (name, hour) bucket plus, from one summary row per bucket, the
-    step from a bucket's first commit back to the previous bucket's last; no
-    row is joined back to anything.
+    first (earliest) of the largest gaps.  One summary row per (name, hour) gives
+    the gaps between hours.  Gaps inside an hour are shorter than an hour, so
+    single commits are compared only for names without a gap of that length.
     """
     rows = _named_micros(commits)
-    bucket = Window.partitionBy("committer_name", "bucket")
     seconds = F.floor(F.col("gap") / _US).cast("bigint")
-    # Only each bucket's largest in-bucket gaps go on, about one row per
-    # (name, hour); the unordered window reuses the bucket sort.
-    inside = (
-        rows.withColumn("prev", F.lag("us").over(bucket.orderBy("us")))
-        .where(F.col("prev").isNotNull())
-        .select("committer_name", "bucket", F.col("prev").alias("start"), (F.col("us") - F.col("prev")).alias("gap"))
-        .withColumn("s", seconds)
-        .withColumn("bucket_best", F.max("s").over(bucket))
-        .where(F.col("s") == F.col("bucket_best"))
-        .select("committer_name", "start", "gap")
-    )
-    summary = rows.groupBy("committer_name", "bucket").agg(F.min("us").alias("lo"), F.max("us").alias("hi"))
+    longest = F.min(F.struct((-seconds).alias("neg"), F.col("start"))).alias("b")
     across = Window.partitionBy("committer_name").orderBy("bucket")
-    between = (
-        summary.withColumn("prev", F.lag("hi").over(across))
-        .where(F.col("prev").isNotNull())
-        .select("committer_name", F.col("prev").alias("start"), (F.col("lo") - F.col("prev")).alias("gap"))
-    )
-    best = (
-        inside.unionByName(between)
+    hours = rows.groupBy("committer_name", "bucket").agg(F.min("us").alias("lo"), F.max("us").alias("hi"))
+    between = hours.withColumn("start", F.lag("hi").over(across)).withColumn("gap", F.col("lo") - F.col("start"))
+    best = between.groupBy("committer_name").agg(
+        F.min(F.when(F.col("start").isNotNull(), F.struct((-seconds).alias("neg"), F.col("start")))).alias("b")
+    )
+    settled = F.coalesce(F.col("b.neg") <= -3600, F.lit(False))
+    busy = best.where(~settled).select("committer_name")
+    in_order = Window.partitionBy("committer_name").orderBy("us")
+    inside = (
+        rows.join(busy, "committer_name", "left_semi")
+        .withColumn("start", F.lag("us").over(in_order))
+        .where(F.col("start").isNotNull())
+        .withColumn("gap", F.col("us") - F.col("start"))
         .groupBy("committer_name")
-        .agg(F.min(F.struct((-seconds).alias("neg"), F.col("start"))).alias("b"))
+        .agg(longest)
     )
-    return best.select(
+    return best.where(settled).unionByName(inside).select(
         "committer_name",
         (-F.col("b.neg")).cast("bigint").alias("max_gap_seconds"),
         F.timestamp_micros(F.col("b.start")).alias("gap_start"),
@@ -185,39 +171,24 @@ def activity_gaps(commits: DataFrame) -> DataFrame:
 def commit_sessions(commits: DataFrame, gap_minutes: int = 120) -> DataFrame:
     """Work sessions per name: commits at most ``gap_minutes`` apart.
 
-    A commit starts a session when it has no predecessor or follows it by
-    more than the gap.  Inside a (name, hour) bucket, starts after the first
-    commit are found with a window; whether the bucket's first commit starts a
-    session, and which session it continues otherwise, comes from one summary
-    row per bucket.  That per-bucket value is the only thing joined back.
+    Commits within one stretch of time as long as the gap always share a session,
+    so they first reduce to one row per name and stretch; sessions are runs of
+    those rows.
     """
     gap = int(gap_minutes) * 60 * _US
-    rows = _named_micros(commits)
-    in_bucket = Window.partitionBy("committer_name", "bucket").orderBy("us")
-    # A range frame makes commits with equal times peers: whichever of them
-    # carries the start flag, all of them see it, whatever their tie order.
-    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("prev", F.lag("us").over(in_bucket))
-    rows = rows.withColumn(
-        "flag", F.when(F.col("prev").isNotNull() & ((F.col("us") - F.col("prev")) > F.lit(gap)), F.col("us"))
-    )
-    rows = rows.withColumn("start_in_bucket", F.max("flag").over(upto))
-    summary = rows.groupBy("committer_name", "bucket").agg(
-        F.min("us").alias("lo"), F.max("us").alias("hi"), F.max("flag").alias("last_flag")
+    stretches = (
+        _named_micros(commits)
+        .groupBy("committer_name", F.floor(F.col("us") / max(gap, 1)).alias("stretch"))
+        .agg(F.min("us").alias("lo"), F.max("us").alias("hi"), F.count(F.lit(1)).alias("n"))
+    )
+    in_order = Window.partitionBy("committer_name").orderBy("stretch")
+    starts = F.coalesce(F.col("lo") - F.lag("hi").over(in_order) > gap, F.lit(True))
+    sessions = (
+        stretches.withColumn("starts", starts.cast("int"))
+        .withColumn("session", F.sum("starts").over(in_order))
+        .groupBy("committer_name", "session")
+        .agg(F.min("lo").alias("start"), F.max("hi").alias("end"), F.sum("n").alias("num_commits"))
     )
-    across = Window.partitionBy("committer_name").orderBy("bucket")
-    summary = summary.withColumn("prev_hi", F.lag("hi").over(across))
-    summary = summary.withColumn(
-        "first_start",
-        F.when(F.col("prev_hi").isNull() | ((F.col("lo") - F.col("prev_hi")) > F.lit(gap)), F.col("lo")),
-    )
-    summary = summary.withColumn("last_start", F.greatest("last_flag", "first_start"))
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.withColumn("incoming", F.coalesce("first_start", F.max("last_start").over(earlier)))
-    joined = rows.join(summary.select("committer_name", "bucket", "incoming"), ["committer_name", "bucket"])
-    sessions = joined.groupBy(
-        "committer_name", F.coalesce("start_in_bucket", "incoming").alias("start")
-    ).agg(F.max("us").alias("end"), F.count(F.lit(1)).alias("num_commits"))
     return sessions.select(
         "committer_name",
         F.timestamp_micros("start").alias("session_start"),

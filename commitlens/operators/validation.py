@@ -78,8 +78,8 @@ def copy_order(*leading: Column) -> Column:
 def choose_copies(valid: DataFrame, extra: list[str] | None = None, leading: list[str] | None = None) -> DataFrame:
     """One row per commit_id: the copy with the smallest ``copy_order``.
 
-    A min over a struct is a hash aggregate with a partial step, so an id
-    sent a million times is reduced inside each task before the shuffle.
+    The minimum has a partial step, so an id sent a million times is reduced
+    inside each task before the shuffle.
     """
     extra = extra or []
     leading = leading or []
@@ -105,14 +105,19 @@ def duplicate_commit_ids(records: DataFrame) -> DataFrame:
     )
 
 
-def new_commits(valid: DataFrame, stored: DataFrame) -> DataFrame:
-    """One chosen copy per id that is not yet stored.
+def without_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` whose commit_id is not stored yet.
 
-    Copies are reduced first, then anti-joined with the stored ids; both sides
-    are hash-partitioned on commit_id, and only the stored id column is read.
+    The stored ids are first reduced to those that ``rows`` holds too.  Spark sends
+    a small batch's ids to where the stored ones are read, so only hits move.
     """
-    chosen = choose_copies(valid)
-    return chosen.join(stored.select("commit_id"), "commit_id", "left_anti").select(
+    known = stored.select("commit_id").join(rows.select("commit_id"), "commit_id", "left_semi")
+    return rows.join(known, "commit_id", "left_anti")
+
+
+def new_commits(valid: DataFrame, stored: DataFrame) -> DataFrame:
+    """One chosen copy per id that is not yet stored."""
+    return without_stored(choose_copies(valid), stored).select(
         "commit_id", "committer_name", "committer_email", "committer_date"
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.config import scratch_path
-from commitlens.functions.dates import local_date, newest_instant, utc_timestamp
+from commitlens.functions.dates import days_before, local_date, newest_instant, utc_timestamp
 from commitlens.operators import activity as A
 from commitlens.operators import contributors as C
 from commitlens.operators import heatmap as H
@@ -91,7 +91,7 @@ def commits_in_lookback(spark: SparkSession, data_dir: str, as_of=None, days: in
     as_of = _newest_commit(commits) if as_of is None else as_of
     if as_of is None:
         return commits.select(*COMMIT_FIELDS).where(F.lit(False))
-    cutoff = utc_timestamp(as_of) - F.make_dt_interval(F.lit(days))
+    cutoff = days_before(utc_timestamp(as_of), F.lit(days))
     kept = commits.where(F.col("committer_date") >= cutoff)
     if S.PARTITION_COLUMN in commits.columns:
         kept = kept.where(F.col(S.PARTITION_COLUMN) >= S.commit_month(cutoff))
@@ -100,7 +100,7 @@ def commits_in_lookback(spark: SparkSession, data_dir: str, as_of=None, days: in
 
 def preview_commits(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` commits with the smallest ids, all five stored columns."""
-    return _commits(spark, data_dir).orderBy("commit_id").limit(n)
+    return _commits(spark, data_dir).select(*S.STORED_COLUMNS).orderBy("commit_id").limit(n)
 
 
 def commits_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def inactive_committers(spark: SparkSession, data_dir: str, as_of=None, days: in
     as_of = _newest_commit(commits) if as_of is None else as_of
     if as_of is None:
         return C.inactive_committers(commits, F.lit(None).cast("timestamp"))
-    return C.inactive_committers(commits, utc_timestamp(as_of) - F.make_dt_interval(F.lit(days)))
+    return C.inactive_committers(commits, days_before(utc_timestamp(as_of), F.lit(days)))
 
 
 def weekend_commit_share(spark: SparkSession, data_dir: str) -> DataFrame:

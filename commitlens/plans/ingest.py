@@ -4,7 +4,7 @@ Both loads validate, quarantine refused rows with a reason, keep one copy per
 commit id, skip ids already stored, stamp the load time and append.  The
 rows to append are first staged under ``<store>/_loads/<load key>/`` and a
 marker records each finished step, so a load stopped at any point can be run
-again with the same ``loaded_at``: it reuses the staged rows, appends only ids
+again with the same input and ``loaded_at``: it reuses the staged rows, appends only ids
 the table still lacks, and a run after completion adds nothing.  Folders whose
 names start with '_' are invisible to Parquet readers of the table.
 
@@ -13,16 +13,16 @@ Keeping ids unique relies on one writer per table at a time.
 
 from __future__ import annotations
 
-import re
+import hashlib
 import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.functions.dates import newest_instant, utc_timestamp_ntz
+from commitlens.config import matching_paths
+from commitlens.functions.dates import days_before, newest_instant, utc_timestamp_ntz
 from commitlens.operators import validation as V
 from commitlens.plans import store as S
 from commitlens.schema import COMMIT_FIELDS
@@ -47,16 +47,11 @@ def load_key(loaded_at) -> str:
 def committed_attempt(spark: SparkSession, base: str) -> str | None:
     """The first committed ``<base>/attempt=<id>`` folder, or None.
 
-    Files become visible only at job commit (an interrupted write leaves only
-    a hidden temporary folder, and even an empty result leaves one file), so
-    listing is enough; no Spark job runs.
+    A job commit moves files one by one and writes ``_SUCCESS`` last, so only a
+    folder with that file is complete.
     """
-    try:
-        files = spark.read.parquet(base).inputFiles()
-    except AnalysisException:
-        return None
-    attempts = sorted({m.group(1) for f in files for m in [re.search(r"/attempt=([0-9a-f]+)/", f)] if m})
-    return f"{base}/attempt={attempts[0]}" if attempts else None
+    done = matching_paths(spark, f"{base}/attempt=*/_SUCCESS")
+    return f"{base}/{done[0].split('/')[-2]}" if done else None
 
 
 def write_once(spark: SparkSession, df: DataFrame, base: str) -> str:
@@ -89,27 +84,35 @@ def set_marker(spark: SparkSession, path: str) -> None:
     write_once(spark, spark.createDataFrame([(True,)], "done boolean").coalesce(1), path)
 
 
-def load_folder(store_path: str, loaded_at) -> str:
-    """Work folder of one load: staged rows, side reports and step markers."""
-    return f"{store_path.rstrip('/')}/_loads/{load_key(loaded_at)}"
+def load_folder(store_path: str, loaded_at, job: str, *inputs: DataFrame) -> str:
+    """Work folder of one load: staged rows, side reports and step markers.
+
+    Named by job, load time and a fingerprint of the input rows: the same load run
+    again resumes there, and any other load has a folder of its own.
+    """
+    marks = []
+    for rows in inputs:
+        row = F.xxhash64(*[F.col(f"`{c}`") for c in sorted(rows.columns)])
+        found = rows.select(row.alias("h")).agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+        marks.append(f"{found[0]}:{found[1]}")
+    mark = hashlib.sha256("/".join(marks).encode()).hexdigest()[:16]
+    return f"{store_path.rstrip('/')}/_loads/{job}-{load_key(loaded_at)}-{mark}"
 
 
 def stage_load(
     spark: SparkSession,
     store_path: str,
-    loaded_at,
+    work: str,
     compute: Callable[[DataFrame], DataFrame],
     reports: Callable[[str], None] | None = None,
-    work: str | None = None,
 ) -> DataFrame:
     """Compute once and save the rows one load appends; later calls reuse them.
 
     ``compute`` receives the stored table and returns the rows to append
-    (five stored columns, possibly more).  ``reports(work_dir)`` writes side
-    reports once, with the staging.  ``work`` overrides the load's folder.
+    (five stored columns, possibly more).  ``reports(work)`` writes side
+    reports once, with the staging, into the load's folder ``work``.
     """
     S.create_commits_table(spark, store_path)
-    work = work or load_folder(store_path, loaded_at)
     # The staged rows are written last, so their committed files are the
     # marker that the reports before them are complete too.
     if not marker_set(spark, f"{work}/staged"):
@@ -120,29 +123,26 @@ def stage_load(
     return read_once(spark, f"{work}/staged")
 
 
-def finish_load(spark: SparkSession, store_path: str, loaded_at, work: str | None = None) -> None:
+def finish_load(spark: SparkSession, store_path: str, work: str) -> None:
     """Append the staged rows the table still lacks, then mark the load done."""
-    work = work or load_folder(store_path, loaded_at)
     if marker_set(spark, f"{work}/appended.ok"):
         return
     staged = read_once(spark, f"{work}/staged")
     # Rows a stopped earlier run already appended are skipped here.
-    stored_ids = S.read_store(spark, store_path).select("commit_id")
-    S.append_commits(staged.join(stored_ids, "commit_id", "left_anti"), store_path)
+    S.append_commits(V.without_stored(staged, S.read_store(spark, store_path)), store_path)
     set_marker(spark, f"{work}/appended.ok")
 
 
 def run_staged_load(
     spark: SparkSession,
     store_path: str,
-    loaded_at,
+    work: str,
     compute: Callable[[DataFrame], DataFrame],
     reports: Callable[[str], None] | None = None,
-    work: str | None = None,
 ) -> DataFrame:
     """Stage, then append; safe to run again after a stop at any point."""
-    staged = stage_load(spark, store_path, loaded_at, compute, reports, work)
-    finish_load(spark, store_path, loaded_at, work)
+    staged = stage_load(spark, store_path, work, compute, reports)
+    finish_load(spark, store_path, work)
     return staged
 
 
@@ -161,9 +161,7 @@ def page_commits(repos: DataFrame, pages: DataFrame) -> DataFrame:
     )
     ok = flat.join(P.failed_requests(pages), "request_id", "left_anti")
     checked = V.with_validation(ok, author_present=F.col("author_present"))
-    cutoff = F.col("requested_at") - F.make_dt_interval(
-        F.coalesce(F.col("lookback_days"), F.lit(DEFAULT_LOOKBACK_DAYS))
-    )
+    cutoff = days_before(F.col("requested_at"), F.coalesce("lookback_days", F.lit(DEFAULT_LOOKBACK_DAYS)))
     return checked.join(repos.select("request_id", "lookback_days", "requested_at"), "request_id", "left").withColumn(
         "cutoff", cutoff
     )
@@ -187,7 +185,7 @@ def default_page_clock(pages: DataFrame) -> datetime:
 
 
 def ingest_pages(
-    spark: SparkSession, repos: DataFrame, pages: DataFrame, store_path: str, loaded_at=None
+    spark: SparkSession, repos: DataFrame, pages: DataFrame, store_path: str, loaded_at=None, work: str | None = None
 ) -> DataFrame:
     """Ingest replayed pages into the stored table; returns the appended rows.
 
@@ -212,7 +210,8 @@ def ingest_pages(
         write_once(spark, total, f"{work}/fetched_total")
 
     try:
-        return run_staged_load(spark, store_path, loaded_at, compute, reports).select(*S.STORED_COLUMNS)
+        work = work or load_folder(store_path, loaded_at, "pages", repos, pages)
+        return run_staged_load(spark, store_path, work, compute, reports).select(*S.STORED_COLUMNS)
     finally:
         checked.unpersist()
 
@@ -222,7 +221,8 @@ def stage_pages(
 ) -> DataFrame:
     """Only the staging step of ``ingest_pages`` (nothing is appended)."""
     loaded_at = default_page_clock(pages) if loaded_at is None else loaded_at
-    return stage_load(spark, store_path, loaded_at, lambda stored: ingest_new_rows(repos, pages, stored, loaded_at))
+    work = load_folder(store_path, loaded_at, "pages", repos, pages)
+    return stage_load(spark, store_path, work, lambda stored: ingest_new_rows(repos, pages, stored, loaded_at))
 
 
 def fetched_per_request(repos: DataFrame, pages: DataFrame) -> DataFrame:
@@ -271,7 +271,7 @@ def batch_new_rows(records: DataFrame, stored: DataFrame, loaded_at) -> DataFram
 def batch_rows_from_checked(checked: DataFrame, stored: DataFrame, loaded_at) -> DataFrame:
     valid = V.accepted(checked)
     chosen = V.choose_copies(valid, leading=["batch_id"])
-    new = chosen.join(stored.select("commit_id"), "commit_id", "left_anti")
+    new = V.without_stored(chosen, stored)
     return new.select("batch_id", *COMMIT_FIELDS).withColumn("created_at", utc_timestamp_ntz(loaded_at))
 
 
@@ -308,7 +308,8 @@ def load_records(
         write_once(spark, V.duplicate_commit_ids(checked), f"{work}/repeated_ids")
 
     try:
-        staged = run_staged_load(spark, store_path, loaded_at, compute, reports)
+        work = load_folder(store_path, loaded_at, "records", records)
+        staged = run_staged_load(spark, store_path, work, compute, reports)
     finally:
         checked.unpersist()
     return staged.select("batch_id", *S.STORED_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commitlens.functions.dates import parse_iso_instant
+from commitlens.functions.dates import days_before, parse_iso_instant
 from commitlens.plans.ingest import fetched_per_request
 from commitlens.sources import extract as X
 from commitlens.sources.extract import DEFAULT_LOOKBACK_DAYS
@@ -64,7 +64,7 @@ def late_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     repos = _repos(spark, data_dir).select(
         "request_id",
-        (F.col("requested_at") - F.make_dt_interval(F.coalesce("lookback_days", F.lit(DEFAULT_LOOKBACK_DAYS)))).alias(
+        days_before(F.col("requested_at"), F.coalesce("lookback_days", F.lit(DEFAULT_LOOKBACK_DAYS))).alias(
             "cutoff"
         ),
     )

@@ -31,10 +31,11 @@ def create_commits_table(spark: SparkSession, path: str) -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored rows; keeps ``commit_month`` when the folder is partitioned."""
+    """The stored rows with ``commit_month``, which prunes folders once there are any."""
     df = spark.read.schema(COMMITS).parquet(path)
-    cols = STORED_COLUMNS + ([PARTITION_COLUMN] if PARTITION_COLUMN in df.columns else [])
-    return df.select(*cols)
+    if PARTITION_COLUMN not in df.columns:
+        df = df.withColumn(PARTITION_COLUMN, commit_month())
+    return df.select(*STORED_COLUMNS, PARTITION_COLUMN)
 
 
 def append_commits(rows: DataFrame, path: str) -> None:
@@ -46,6 +47,8 @@ def append_commits(rows: DataFrame, path: str) -> None:
     (
         rows.select(*STORED_COLUMNS)
         .withColumn(PARTITION_COLUMN, commit_month())
+        # One file per month, more only for months that are large.
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode("append")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)
@@ -57,6 +60,8 @@ def write_partitioned_copy(commits: DataFrame, path: str) -> None:
     (
         commits.select(*STORED_COLUMNS)
         .withColumn(PARTITION_COLUMN, commit_month())
+        # One file per month, more only for months that are large.
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode("errorifexists")
         .partitionBy(PARTITION_COLUMN)
         .parquet(path)

@@ -9,12 +9,15 @@ re-run of the fetching stage calls the service again.
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
+import json
+from datetime import datetime, timezone
+from typing import Any, Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commitlens.functions.dates import days_before
 from commitlens.schema import API_PAGES
 
 # Web prefix of repository URLs and the service prefix that replaces it.
@@ -46,7 +49,7 @@ def request_plan(repos: DataFrame) -> DataFrame:
         "repo_url",
         days.alias("lookback_days"),
         endpoint(F.col("repo_url")).alias("endpoint"),
-        (F.col("requested_at") - F.make_dt_interval(days)).alias("since"),
+        days_before(F.col("requested_at"), days).alias("since"),
     )
 
 
@@ -63,33 +66,37 @@ def observe_total(summary: DataFrame):
     return summary.observe(obs, F.sum("num_commits").alias("total_commits")), obs
 
 
-FetchPage = Callable[[str, str, int], tuple[int, str, str | None]]
+FetchPage = Callable[[str, str, Any], tuple[int, str, Any]]
 
 
 def fetch_pages(plan: DataFrame, fetch: FetchPage, max_parallel: int = 32) -> DataFrame:
     """Walk every request's pages with ``fetch`` on the executors.
 
-    ``fetch(endpoint, since_iso, page_no)`` returns ``(status, body, next)``
-    where ``next`` is the following page number's marker (None on the last
-    page).  A request stops at its first non-200 page.  ``max_parallel`` caps
-    concurrent tasks so the service's rate limit is respected.
+    ``fetch(endpoint, since_iso, marker)`` returns ``(status, body, next)``.  The
+    first marker is 1; each later one is the ``next`` of the page before, whatever
+    the service uses (a number, a cursor, a URL), and None ends the walk.  A request
+    stops at its first non-200 page.  An exception becomes a page of status 0 with
+    the message, so one failing repository does not stop the others.
+    ``max_parallel`` caps concurrent tasks so the service's rate limit is respected.
     """
     schema = API_PAGES
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for row in batch.itertuples(index=False):
-                since = pd.Timestamp(row.since).strftime("%Y-%m-%dT%H:%M:%SZ")
-                page_no = 1
-                while True:
-                    status, body, nxt = fetch(row.endpoint, since, page_no)
-                    out.append(
-                        (row.request_id, row.repo_url, page_no, status, body, pd.Timestamp.now(tz="UTC"))
-                    )
-                    if status != 200 or nxt is None:
+                since = datetime.fromtimestamp(row.since, timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+                page_no, marker = 1, 1
+                while marker is not None:
+                    try:
+                        status, body, marker = fetch(row.endpoint, since, marker)
+                    except Exception as error:
+                        status, body, marker = 0, json.dumps({"message": f"{type(error).__name__}: {error}"}), None
+                    page = (row.request_id, row.repo_url, page_no, status, body, pd.Timestamp.now(tz="UTC"))
+                    yield pd.DataFrame([page], columns=[f.name for f in schema.fields])
+                    if status != 200:
                         break
                     page_no += 1
-            yield pd.DataFrame(out, columns=[f.name for f in schema.fields])
 
-    return plan.repartition(max_parallel, "request_id").mapInPandas(walk, schema)
+    # The cutoff travels as seconds, which no session time zone can shift.
+    timed = plan.withColumn("since", F.unix_seconds("since"))
+    return timed.repartition(max_parallel, "request_id").mapInPandas(walk, schema)

@@ -11,14 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlens.functions.dates import parse_iso_instant
-from commitlens.schema import PAGE_BODY
+from commitlens.schema import COMMIT_OBJECT
 
 
 def is_good_page(status: Column | None = None, body: Column | None = None) -> Column:
-    """Status 200 and a body that parses as a JSON array (possibly empty)."""
+    """Status 200 and a body that is one JSON array (possibly empty), nothing else.
+
+    Spark's parser stops at the end of the array.  Inside an outer array, text
+    after it is a syntax error or a further element.
+    """
     status = F.col("status") if status is None else status
     body = F.col("body") if body is None else body
-    return (status == 200) & F.json_array_length(body).isNotNull()
+    whole = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]")))
+    return (status == 200) & F.json_array_length(body).isNotNull() & F.coalesce(whole == 2, F.lit(False))
 
 
 def error_message(body: Column | None = None) -> Column:
@@ -42,13 +47,16 @@ def failed_requests(pages: DataFrame) -> DataFrame:
 
 
 def page_elements(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per commit object of the good pages, with ``keep`` page columns.
+    """One row per array element of the good pages, with ``keep`` page columns.
 
-    Adds ``c`` (the decoded object) and ``pos`` (its place on the page).
+    Adds ``c`` (the decoded commit) and ``pos`` (its place on the page).  Each
+    element is decoded on its own: one that is no object has null fields and leaves
+    the others of its page alone.
     """
     keep = keep or ["request_id", "repo_url", "page_no"]
     good = pages.where(is_good_page())
-    return good.select(*keep, F.posexplode(F.from_json("body", PAGE_BODY)).alias("pos", "c"))
+    elements = good.select(*keep, F.posexplode(F.from_json("body", "array<string>")).alias("pos", "element"))
+    return elements.select(*keep, "pos", F.from_json("element", COMMIT_OBJECT).alias("c"))
 
 
 def flat_elements(elements: DataFrame) -> DataFrame:
@@ -124,6 +132,4 @@ def read_saved_pages(spark, path: str) -> "DataFrame":
     Spark's JSON reader in multi-line mode turns each array element into a
     row; the fixed schema means no inference pass over the files.
     """
-    from commitlens.schema import COMMIT_OBJECT
-
     return spark.read.schema(COMMIT_OBJECT).option("multiLine", True).json(path)

@@ -68,7 +68,7 @@ def test_ingest_loads_only_good_requests_once(spark):
     assert S.read_store(spark, path).count() == 226
     again = G.ingest_pages(spark, repos, pages, path, T0 + timedelta(hours=1))
     assert again.count() == 0 and S.read_store(spark, path).count() == 226
-    work = G.load_folder(path, T0)
+    work = G.load_folder(path, T0, "pages", repos, pages)
     failed = {r["request_id"] for r in spark.read.parquet(f"{work}/failed_requests").collect()}
     assert failed == {3, 4, 6}
     fetched = {r["request_id"]: (r["num_pages"], r["num_commits"], r["failed"]) for r in spark.read.parquet(f"{work}/fetched_per_request").collect()}

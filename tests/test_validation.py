@@ -82,9 +82,9 @@ def test_second_load_adds_nothing_and_keeps_created_at(spark):
     table = S.read_store(spark, path).collect()
     assert sorted(r["commit_id"] for r in table) == ["c1", "c2", "c3"]
     assert {r["created_at"] for r in table} == {datetime(2024, 6, 1)}
-    quarantine = spark.read.parquet(G.load_folder(path, first) + "/quarantine").collect()
+    quarantine = spark.read.parquet(G.load_folder(path, first, "records", records_frame(spark, rows)) + "/quarantine").collect()
     assert [(r["commit_id"], r["reason"]) for r in quarantine] == [("c4", "missing_email")]
-    repeated = spark.read.parquet(G.load_folder(path, first) + "/repeated_ids").collect()
+    repeated = spark.read.parquet(G.load_folder(path, first, "records", records_frame(spark, rows)) + "/repeated_ids").collect()
     assert [(r["commit_id"], r["copies"]) for r in repeated] == [("c1", 2)]
 
 
