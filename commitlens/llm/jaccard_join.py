@@ -30,7 +30,7 @@ from commitlens.operators.components import connected_components
 from commitlens.scratch import stored
 
 _SMALL = 8
-_SLOT_BITS = 14
+_SLOT_BITS = 16
 #: A list of this many ids is small enough to send to every executor.
 _BROADCAST_IDS = 1_000_000
 #: Entries of up to this many members are compared as pairs of rows, larger ones in
@@ -38,6 +38,7 @@ _BROADCAST_IDS = 1_000_000
 _FEW = 8
 _BLOCK = 256
 _COLUMNS = 2048
+_BINS = 64
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -134,13 +135,35 @@ def _indexer(cost: np.ndarray):
     return index
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """Shingles per hash bin.  Two sets differ in at least as many shingles as
+    their outlines do, which rules out most pairs without the sets."""
+    counts = np.bincount((mix(shingles, 51) >> np.uint64(58)).astype(np.int64), minlength=_BINS)
+    return np.minimum(counts, 65535).astype(np.uint16).tobytes()
+
+
+def _bins(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, _BINS).astype(np.int32)
+
+
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(_sets(batch.column(1)))
-        yield pa.record_batch(
-            [pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
-            names=["class", "shingles"],
-        )
+        columns = [
+            pa.array([_class_of(s) for s in sets], pa.int64()),
+            pa.array([len(s) for s in sets], pa.int64()),
+            pa.array([_outline(s) for s in sets], pa.binary()),
+            pa.array([s.tobytes() for s in sets], pa.binary()),
+        ]
+        yield pa.record_batch(columns, names=["class", "size", "outline", "shingles"])
+
+
+def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose outlines differ in no more shingles than similar sets may."""
+    for batch in batches:
+        differ = np.abs(_bins(batch.column("left")) - _bins(batch.column("right"))).sum(axis=1)
+        keep = pa.array(9 * differ <= batch.column("sizes").to_numpy())
+        yield pa.record_batch([batch.column("src").filter(keep), batch.column("dst").filter(keep)], names=["src", "dst"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,11 +180,26 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    left = sets.select(F.col("class").alias("src"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("class").alias("dst"), F.col("shingles").alias("right"))
-    sizes = (F.length("left"), F.length("right"))
-    joined = pairs.join(left, "src").join(right, "dst").where(5 * F.least(*sizes) >= 4 * F.greatest(*sizes))
-    return joined.select("src", "dst", "left", "right").mapInArrow(_similar, "src long, dst long")
+    def joined(pairs: DataFrame, column: str) -> DataFrame:
+        left = sets.select(F.col("class").alias("src"), F.col("size").alias("a"), F.col(column).alias("left"))
+        right = sets.select(F.col("class").alias("dst"), F.col("size").alias("b"), F.col(column).alias("right"))
+        fits = 5 * F.least("a", "b") >= 4 * F.greatest("a", "b")
+        both = pairs.join(left, "src").join(right, "dst").where(fits)
+        return both.select("src", "dst", (F.col("a") + F.col("b")).alias("sizes"), "left", "right")
+
+    possible = joined(pairs, "outline").mapInArrow(_possible, "src long, dst long")
+    return joined(possible, "shingles").mapInArrow(_similar, "src long, dst long")
+
+
+def _possible_in_block(block: pa.Table) -> pa.Table:
+    """The members of a block that may, by outline, link with another label."""
+    bins, sizes = _bins(block.column("outline")), block.column("size").to_numpy()
+    labels = block.column("label").to_numpy()
+    keep = np.zeros(len(sizes), dtype=bool)
+    for i in range(len(sizes)):
+        differ = np.abs(bins - bins[i]).sum(axis=1)
+        keep[i] = ((9 * differ <= sizes + sizes[i]) & (labels != labels[i])).any()
+    return block.select(["key", "first", "second", "class", "label"]).filter(pa.array(keep))
 
 
 def _linked_in_block(block: pa.Table) -> pa.Table:
@@ -213,7 +251,11 @@ def _block_links(entries: DataFrame, sets: DataFrame) -> DataFrame:
     units = placed.select(
         "key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "class", "label"
     )
-    return units.join(sets, "class").groupBy("key", "first", "second").applyInArrow(_linked_in_block, "src long, dst long")
+    unit = ["key", "first", "second"]
+    outlined = units.join(sets.select("class", "size", "outline"), "class")
+    left = outlined.groupBy(*unit).applyInArrow(_possible_in_block, "key long, first long, second long, class long, label long")
+    whole = left.join(sets.select("class", "shingles"), "class")
+    return whole.groupBy(*unit).applyInArrow(_linked_in_block, "src long, dst long")
 
 
 def _shared(entries: DataFrame, label: str, *more: str) -> DataFrame:
@@ -268,7 +310,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     ids = chosen.select("doc_id")
     ids = F.broadcast(ids) if chosen.count() <= _BROADCAST_IDS else ids
     sets = stored(
-        texts.join(ids, "doc_id", "left_semi").mapInArrow(_shingles, "class long, shingles binary").dropDuplicates(["class"]),
+        texts.join(ids, "doc_id", "left_semi").mapInArrow(_shingles, "class long, size long, outline binary, shingles binary"),
         "shingle-sets",
     )
     links = stored(_links(pairs, sets), "shingle-links")
