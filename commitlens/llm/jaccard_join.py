@@ -17,7 +17,7 @@ lost and none of a large group's pairs becomes a row.  Every link is checked on
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -137,7 +137,7 @@ def _indexer(cost: np.ndarray):
 
 def _outline(shingles: np.ndarray) -> bytes:
     """Shingles per hash bin.  Two sets differ in at least as many shingles as
-    their outlines do, which rules out most pairs without the sets."""
+    their outlines do, which rules most pairs out before their sets are read."""
     counts = np.bincount((mix(shingles, 51) >> np.uint64(58)).astype(np.int64), minlength=_BINS)
     return np.minimum(counts, 65535).astype(np.uint16).tobytes()
 
@@ -146,16 +146,20 @@ def _bins(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, _BINS).astype(np.int32)
 
 
-def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = list(_sets(batch.column(1)))
-        columns = [
-            pa.array([_class_of(s) for s in sets], pa.int64()),
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([_outline(s) for s in sets], pa.binary()),
-            pa.array([s.tobytes() for s in sets], pa.binary()),
-        ]
-        yield pa.record_batch(columns, names=["class", "size", "outline", "shingles"])
+def _describer(whole: bool):
+    """class, size and data of each text: its outline, or the ``whole`` set."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(_sets(batch.column(1)))
+            columns = [
+                pa.array([_class_of(s) for s in sets], pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([s.tobytes() if whole else _outline(s) for s in sets], pa.binary()),
+            ]
+            yield pa.record_batch(columns, names=["class", "size", "data"])
+
+    return describe
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,21 +183,25 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column("src").filter(keep), batch.column("dst").filter(keep)], names=["src", "dst"])
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    def joined(pairs: DataFrame, column: str) -> DataFrame:
-        left = sets.select(F.col("class").alias("src"), F.col("size").alias("a"), F.col(column).alias("left"))
-        right = sets.select(F.col("class").alias("dst"), F.col("size").alias("b"), F.col(column).alias("right"))
+def _links(pairs: DataFrame, described: Callable[..., DataFrame]) -> DataFrame:
+    """The pairs that link; ``described`` gives outlines or sets of chosen classes."""
+
+    def joined(pairs: DataFrame, whole: bool) -> DataFrame:
+        classes = pairs.select(F.col("src").alias("class")).unionByName(pairs.select(F.col("dst").alias("class")))
+        data = described(classes, whole)
+        left = data.select(F.col("class").alias("src"), F.col("size").alias("a"), F.col("data").alias("left"))
+        right = data.select(F.col("class").alias("dst"), F.col("size").alias("b"), F.col("data").alias("right"))
         fits = 5 * F.least("a", "b") >= 4 * F.greatest("a", "b")
         both = pairs.join(left, "src").join(right, "dst").where(fits)
         return both.select("src", "dst", (F.col("a") + F.col("b")).alias("sizes"), "left", "right")
 
-    possible = joined(pairs, "outline").mapInArrow(_possible, "src long, dst long")
-    return joined(possible, "shingles").mapInArrow(_similar, "src long, dst long")
+    possible = stored(joined(pairs, False).mapInArrow(_possible, "src long, dst long"), "shingle-possible")
+    return joined(possible, True).mapInArrow(_similar, "src long, dst long")
 
 
 def _possible_in_block(block: pa.Table) -> pa.Table:
     """The members of a block that may, by outline, link with another label."""
-    bins, sizes = _bins(block.column("outline")), block.column("size").to_numpy()
+    bins, sizes = _bins(block.column("data")), block.column("size").to_numpy()
     labels = block.column("label").to_numpy()
     keep = np.zeros(len(sizes), dtype=bool)
     for i in range(len(sizes)):
@@ -208,7 +216,7 @@ def _linked_in_block(block: pa.Table) -> pa.Table:
     Intersections come from a product of membership matrices, some columns at a
     time; of the links found, those of a spanning forest are returned.
     """
-    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("shingles").combine_chunks()]
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in block.column("data").combine_chunks()]
     classes, labels = block.column("class").to_numpy(), block.column("label").to_numpy()
     sizes = np.array([len(s) for s in sets])
     values, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -242,7 +250,7 @@ def _linked_in_block(block: pa.Table) -> pa.Table:
     return pa.table({"src": pa.array([x for x, _ in kept], pa.int64()), "dst": pa.array([y for _, y in kept], pa.int64())})
 
 
-def _block_links(entries: DataFrame, sets: DataFrame) -> DataFrame:
+def _block_links(entries: DataFrame, described: Callable[..., DataFrame]) -> DataFrame:
     """Links within entries of many members, compared block by block in numpy."""
     blocks = F.ceil(F.col("members") / _BLOCK)
     placed = entries.withColumn("own", F.pmod(F.xxhash64("class", "key"), blocks)).withColumn(
@@ -252,9 +260,10 @@ def _block_links(entries: DataFrame, sets: DataFrame) -> DataFrame:
         "key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "class", "label"
     )
     unit = ["key", "first", "second"]
-    outlined = units.join(sets.select("class", "size", "outline"), "class")
+    outlined = units.join(described(entries.select("class"), False), "class")
     left = outlined.groupBy(*unit).applyInArrow(_possible_in_block, "key long, first long, second long, class long, label long")
-    whole = left.join(sets.select("class", "shingles"), "class")
+    left = stored(left, "shingle-blocks")
+    whole = left.join(described(left.select("class"), True), "class")
     return whole.groupBy(*unit).applyInArrow(_linked_in_block, "src long, dst long")
 
 
@@ -305,15 +314,20 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         _pairs(entries.where("class != low").select(plain["class"].alias("a"), plain["low"].alias("b"))), "shingle-pairs"
     )
 
-    wanted = pairs.select(F.col("src").alias("class")).unionByName(pairs.select(F.col("dst").alias("class"))).distinct()
-    chosen = stored(documents.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id")), "shingle-wanted")
-    ids = chosen.select("doc_id")
-    ids = F.broadcast(ids) if chosen.count() <= _BROADCAST_IDS else ids
-    sets = stored(
-        texts.join(ids, "doc_id", "left_semi").mapInArrow(_shingles, "class long, size long, outline binary, shingles binary"),
-        "shingle-sets",
-    )
-    links = stored(_links(pairs, sets), "shingle-links")
+    chosen = stored(documents.where("class != 0").groupBy("class").agg(F.min("doc_id").alias("doc_id")), "shingle-texts")
+    outlines = None
+
+    def described(classes: DataFrame, whole: bool) -> DataFrame:
+        """Outlines, or whole sets, of the texts of ``classes``."""
+        if not whole and outlines is not None:
+            return outlines
+        ids = stored(chosen.join(classes.distinct(), "class").select("doc_id"), "shingle-ids")
+        ids = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+        found = texts.join(ids, "doc_id", "left_semi").mapInArrow(_describer(whole), "class long, size long, data binary")
+        return stored(found, "shingle-sets" if whole else "shingle-outlines")
+
+    outlines = described(entries.select(plain["class"].alias("class")), False)
+    links = stored(_links(pairs, described), "shingle-links")
     labels = connected_components(links)
 
     # Members of an entry that are still apart.
@@ -327,7 +341,7 @@ def join_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     few = apart.where(F.col("members") <= _FEW)
     a, b = (few.select("key", F.col("class").alias(x), F.col("label").alias(f"{x}_label")) for x in ("a", "b"))
     rest = _pairs(a.join(b, "key").where("a_label < b_label")).join(pairs, ["src", "dst"], "left_anti")
-    found = _links(rest, sets).unionByName(_block_links(apart.where(F.col("members") > _FEW), sets))
+    found = _links(rest, described).unionByName(_block_links(apart.where(F.col("members") > _FEW), described))
     links = stored(found, "shingle-links").unionByName(links)
     labels = connected_components(links)
 
