@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared as sequences of words without case and ASCII punctuation.  Equal
-ones form a class; each class of enough words has a 64-bit SimHash.  Fingerprints
+ones form a class; each class of enough words has a 64-bit SimHash of its word pairs.  Fingerprints
 that differ in at most three bits agree on two of five blocks, so a join on pairs of
 blocks finds them.  The edit similarity of the lines decides, and of each connected
 group the first occurrence is kept.
@@ -46,12 +46,15 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 41), starts)
         else:
             text = words
+        last = np.zeros(len(words), dtype=bool)
+        last[starts + counts - 1] = True
+        pairs = mix(words * np.uint64(0xD6E8FEB86659FD93) + np.where(last, np.uint64(0), np.roll(words, -1)))
         yield pa.record_batch(
             [
                 batch.column(0).take(pa.array(owner[at])),
                 pa.array(number[at].astype(np.int32)),
                 pa.array(mix(text + counts.astype(np.uint64), 42).view(np.int64)),
-                pa.array(_fingerprints(words, starts, counts).view(np.int64)),
+                pa.array(_fingerprints(pairs, starts, counts).view(np.int64)),
                 pa.array(counts.astype(np.int32)),
             ],
             names=["doc_id", "line", "class", "mark", "words"],
@@ -59,7 +62,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fingerprints(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """SimHash of each line: bits that most of its words have."""
+    """SimHash of each line: bits that most of its word pairs have."""
     marks = np.zeros(len(starts), dtype=np.uint64)
     for low in range(0, len(starts), 4096):
         part = slice(low, low + 4096)
@@ -127,14 +130,17 @@ def group_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "
         return rows.where((F.col(a) != F.col(b)) & near).select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
 
     tried = stored(pairs(shared, "class", "lead", "mark", "lead_mark"), "line-pairs")
-    wanted = classes.join(shared.select("class").distinct(), "class").select("class", "first.doc_id", "first.line")
-    if wanted.count() <= _BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
     line = F.get(F.split("text", "\n"), F.col("line"))
-    lines = stored(
-        texts.join(wanted, "doc_id").select("class", _plain(line).alias("text")).dropDuplicates(["class"]), "line-texts"
-    )
-    links = stored(_similar(tried, lines, similarity), "line-links")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """The pairs whose lines are similar; only those lines are read."""
+        ends = pairs.select(F.col("src").alias("class")).unionByName(pairs.select(F.col("dst").alias("class"))).distinct()
+        wanted = stored(classes.join(ends, "class").select("class", "first.doc_id", "first.line"), "line-wanted")
+        wanted = F.broadcast(wanted) if wanted.count() <= _BROADCAST_ROWS else wanted
+        lines = texts.join(wanted, "doc_id").select("class", _plain(line).alias("text"))
+        return _similar(pairs, stored(lines, "line-texts"), similarity)
+
+    links = stored(similar(tried), "line-links")
     labels = connected_components(links)
 
     # Members of an entry that its leader did not connect.
@@ -143,8 +149,8 @@ def group_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "
     )
     a, b = (apart.select("key", *[F.col(c).alias(f"{x}_{c}") for c in ("class", "mark", "label")]) for x in "ab")
     rest = pairs(a.join(b, "key").where("a_label < b_label"), "a_class", "b_class", "a_mark", "b_mark")
-    rest = rest.join(tried, ["src", "dst"], "left_anti")
-    labels = connected_components(stored(_similar(rest, lines, similarity), "line-links").unionByName(links))
+    rest = stored(rest.join(tried, ["src", "dst"], "left_anti"), "line-pairs")
+    labels = connected_components(stored(similar(rest), "line-links").unionByName(links))
 
     grouped = stored(
         classes.join(labels.withColumnRenamed("node", "class"), "class", "left").withColumn(
