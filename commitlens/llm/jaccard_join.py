@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -199,15 +199,36 @@ def _links(pairs: DataFrame, described: Callable[..., DataFrame]) -> DataFrame:
     return joined(possible, True).mapInArrow(_similar, "src long, dst long")
 
 
+def _spanning(left: np.ndarray, right: np.ndarray, nodes: np.ndarray, classes: np.ndarray) -> pa.Table:
+    """Those of the pairs that join ``nodes`` not joined before, as classes."""
+    parent = {int(x): int(x) for x in nodes}
+
+    def root(x: int) -> int:
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    src, dst = [], []
+    for i, j in zip(left, right):
+        a, b = root(int(nodes[i])), root(int(nodes[j]))
+        if a != b:
+            parent[a] = b
+            src.append(classes[i])
+            dst.append(classes[j])
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+
 def _possible_in_block(block: pa.Table) -> pa.Table:
-    """The members of a block that may, by outline, link with another label."""
+    """Pairs that connect the members which may, by outline, link with another label."""
     bins, sizes = _bins(block.column("data")), block.column("size").to_numpy()
-    labels = block.column("label").to_numpy()
-    keep = np.zeros(len(sizes), dtype=bool)
+    classes, labels = block.column("class").to_numpy(), block.column("label").to_numpy()
+    left, right = [], []
     for i in range(len(sizes)):
-        differ = np.abs(bins - bins[i]).sum(axis=1)
-        keep[i] = ((9 * differ <= sizes + sizes[i]) & (labels != labels[i])).any()
-    return block.select(["key", "first", "second", "class", "label"]).filter(pa.array(keep))
+        differ = np.abs(bins[i + 1 :] - bins[i]).sum(axis=1)
+        near = np.flatnonzero((9 * differ <= sizes[i + 1 :] + sizes[i]) & (labels[i + 1 :] != labels[i])) + i + 1
+        left.append(np.full(len(near), i))
+        right.append(near)
+    return _spanning(np.concatenate(left), np.concatenate(right), classes, classes)
 
 
 def _linked_in_block(block: pa.Table) -> pa.Table:
@@ -234,24 +255,11 @@ def _linked_in_block(block: pa.Table) -> pa.Table:
         shared += held @ held.T
     union = sizes[:, None] + sizes[None, :] - shared
     left, right = np.nonzero(np.triu((100 * shared >= 80 * union) & (labels[:, None] != labels[None, :])))
-    parent = {int(x): int(x) for x in labels}
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    kept = []
-    for i, j in zip(left, right):
-        a, b = root(int(labels[i])), root(int(labels[j]))
-        if a != b:
-            parent[a] = b
-            kept.append((classes[i], classes[j]))
-    return pa.table({"src": pa.array([x for x, _ in kept], pa.int64()), "dst": pa.array([y for _, y in kept], pa.int64())})
+    return _spanning(left, right, labels, classes)
 
 
-def _block_links(entries: DataFrame, described: Callable[..., DataFrame]) -> DataFrame:
-    """Links within entries of many members, compared block by block in numpy."""
+def _in_blocks(entries: DataFrame, data: DataFrame) -> GroupedData:
+    """Members of each key with their data, grouped so that any two meet."""
     blocks = F.ceil(F.col("members") / _BLOCK)
     placed = entries.withColumn("own", F.pmod(F.xxhash64("class", "key"), blocks)).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
@@ -259,12 +267,26 @@ def _block_links(entries: DataFrame, described: Callable[..., DataFrame]) -> Dat
     units = placed.select(
         "key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "class", "label"
     )
-    unit = ["key", "first", "second"]
-    outlined = units.join(described(entries.select("class"), False), "class")
-    left = outlined.groupBy(*unit).applyInArrow(_possible_in_block, "key long, first long, second long, class long, label long")
-    left = stored(left, "shingle-blocks")
-    whole = left.join(described(left.select("class"), True), "class")
-    return whole.groupBy(*unit).applyInArrow(_linked_in_block, "src long, dst long")
+    return units.join(data, "class").groupBy("key", "first", "second")
+
+
+def _block_links(entries: DataFrame, described: Callable[..., DataFrame]) -> DataFrame:
+    """Links within entries of many members, compared block by block in numpy.
+
+    A group of similar texts shares many entries.  Outlines show, entry by entry,
+    which members could link; each set connected that way is then compared once.
+    """
+    edge = "src long, dst long"
+    outlines = described(entries.select("class"), False)
+    groups = connected_components(_in_blocks(entries, outlines).applyInArrow(_possible_in_block, edge))
+    sizes = groups.groupBy(F.col("component").alias("key")).agg(F.count(F.lit(1)).alias("members"))
+    members = stored(
+        groups.select(F.col("component").alias("key"), F.col("node").alias("class"))
+        .join(sizes, "key")
+        .join(entries.select("class", "label").distinct(), "class"),
+        "shingle-blocks",
+    )
+    return _in_blocks(members, described(members.select("class"), True)).applyInArrow(_linked_in_block, edge)
 
 
 def _shared(entries: DataFrame, label: str, *more: str) -> DataFrame:
