@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -38,7 +39,8 @@ _BROADCAST_IDS = 1_000_000
 _FEW = 8
 _BLOCK = 256
 _COLUMNS = 2048
-_BINS = 64
+#: Fewest and most bins of an outline; in between it has a bin for two to four shingles.
+_BINS = (64, 4096)
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
@@ -138,12 +140,35 @@ def _indexer(cost: np.ndarray):
 def _outline(shingles: np.ndarray) -> bytes:
     """Shingles per hash bin.  Two sets differ in at least as many shingles as
     their outlines do, which rules most pairs out before their sets are read."""
-    counts = np.bincount((mix(shingles, 51) >> np.uint64(58)).astype(np.int64), minlength=_BINS)
-    return np.minimum(counts, 65535).astype(np.uint16).tobytes()
+    bits = min(max((len(shingles) - 1) // 4, _BINS[0] - 1), _BINS[1] - 1).bit_length()
+    counts = np.bincount((mix(shingles, 51) >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def _bins(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, _BINS).astype(np.int32)
+def _widths(outlines: pa.Array) -> np.ndarray:
+    return pc.binary_length(outlines).to_numpy(zero_copy_only=False)
+
+
+def _folded(outlines: pa.Array, bins: int) -> np.ndarray:
+    """A row per outline, all with ``bins`` bins; none has fewer."""
+    widths = _widths(outlines)
+    rows = np.empty((len(widths), bins), dtype=np.int16)
+    for width in np.unique(widths):
+        same = np.flatnonzero(widths == width)
+        data = np.frombuffer(b"".join(outlines.take(pa.array(same)).to_pylist()), np.uint8)
+        rows[same] = np.minimum(data.reshape(len(same), bins, -1).sum(axis=2), 255)
+    return rows
+
+
+def _outlines_differ(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """In how many shingles the outlines of each pair differ."""
+    common = np.minimum(_widths(left), _widths(right))
+    differ = np.zeros(len(common), dtype=np.int64)
+    for bins in np.unique(common):
+        at = np.flatnonzero(common == bins)
+        a, b = (_folded(side.take(pa.array(at)), int(bins)) for side in (left, right))
+        differ[at] = np.abs(a - b).sum(axis=1)
+    return differ
 
 
 def _describer(whole: bool):
@@ -165,7 +190,7 @@ def _describer(whole: bool):
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose outlines differ in no more shingles than similar sets may."""
     for batch in batches:
-        differ = np.abs(_bins(batch.column("left")) - _bins(batch.column("right"))).sum(axis=1)
+        differ = _outlines_differ(batch.column("left"), batch.column("right"))
         keep = pa.array(9 * differ <= batch.column("sizes").to_numpy())
         yield pa.record_batch([batch.column("src").filter(keep), batch.column("dst").filter(keep)], names=["src", "dst"])
 
@@ -220,14 +245,22 @@ def _spanning(left: np.ndarray, right: np.ndarray, nodes: np.ndarray, classes: n
 
 def _possible_in_block(block: pa.Table) -> pa.Table:
     """Pairs that connect the members which may, by outline, link with another label."""
-    bins, sizes = _bins(block.column("data")), block.column("size").to_numpy()
+    block = block.sort_by("size")
+    sizes, data = block.column("size").to_numpy(), block.column("data").combine_chunks()
     classes, labels = block.column("class").to_numpy(), block.column("label").to_numpy()
+    widths = _widths(data)
     left, right = [], []
-    for i in range(len(sizes)):
-        differ = np.abs(bins[i + 1 :] - bins[i]).sum(axis=1)
-        near = np.flatnonzero((9 * differ <= sizes[i + 1 :] + sizes[i]) & (labels[i + 1 :] != labels[i])) + i + 1
-        left.append(np.full(len(near), i))
-        right.append(near)
+    for bins in np.unique(widths):
+        # Similar sets have as many bins, or one twice as many as the other.
+        low, high = np.searchsorted(widths, bins), np.searchsorted(widths, 2 * bins, side="right")
+        outlines = _folded(data.slice(low, high - low), int(bins))
+        for i in range(low, np.searchsorted(widths, bins, side="right")):
+            end = np.searchsorted(sizes, sizes[i] * 5 // 4, side="right")
+            others = np.flatnonzero(labels[i + 1 : end] != labels[i]) + i + 1
+            differ = np.abs(outlines[others - low] - outlines[i - low]).sum(axis=1)
+            near = others[9 * differ <= sizes[others] + sizes[i]]
+            left.append(np.full(len(near), i))
+            right.append(near)
     return _spanning(np.concatenate(left), np.concatenate(right), classes, classes)
 
 
