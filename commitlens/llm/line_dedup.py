@@ -1,16 +1,16 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
 Lines are compared as sequences of words without case and ASCII punctuation.  Equal
-ones form a class; each class of enough words has a 64-bit SimHash of its word pairs.  Fingerprints
-that differ in at most three bits agree on two of five blocks, so a join on pairs of
-blocks finds them.  The edit similarity of the lines decides, and of each connected
-group the first occurrence is kept.
+ones form a class.  Edits leave most similar lines some run of words in common, so
+each class is entered under hashes of its runs, all of them or an even share of a long
+line's; the share depends on the hash alone, so similar lines keep the same runs.
+Classes that share an entry are compared: SimHashes of their words rule out most chance
+meetings, and the edit similarity of the lines decides.  Of each connected group the first occurrence is kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +24,24 @@ from commitlens.operators.components import connected_components
 from commitlens.scratch import stored
 
 SIMILARITY = 0.8
-RADIUS = 3
-#: Lines of fewer words are only compared exactly: one edit changes too much of them.
+#: SimHashes of the words of lines with a similarity of 0.8 differ in about 13 of 64 bits.
+RADIUS = 24
+#: So few words have no useful SimHash.
 LEAST_WORDS = 8
-_BLOCKS = 5
+#: (words in a run, least and most words of the lines entered by it).  The ranges
+#: overlap, so that similar lines of different length have one in common.
+_RUNS = ((3, 6, 19), (4, 16, 1 << 30))
+#: About this many runs of a line are entered.
+_ENTRIES = 12
+_PUNCTUATION = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BROADCAST_ROWS = 1_000_000
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id, line, class, mark and words of every line that has words."""
+    """doc_id, line, class, mark and entries of every line that has words.
+
+    Of equal lines in a batch only the first has entries.
+    """
     for batch in batches:
         split = pc.split_pattern(pc.fill_null(batch.column(1), ""), "\n")
         lines, owner = split.flatten(), pc.list_parent_indices(split).to_numpy()
@@ -46,23 +55,24 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.add.reduceat(mix(words + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 41), starts)
         else:
             text = words
-        last = np.zeros(len(words), dtype=bool)
-        last[starts + counts - 1] = True
-        pairs = mix(words * np.uint64(0xD6E8FEB86659FD93) + np.where(last, np.uint64(0), np.roll(words, -1)))
+        kind = mix(text + counts.astype(np.uint64), 42)
+        new = np.zeros(len(at), dtype=bool)
+        new[np.unique(kind, return_index=True)[1]] = True
+        marks = np.where(counts < LEAST_WORDS, np.uint64(0), _fingerprints(words, starts, counts))
         yield pa.record_batch(
             [
                 batch.column(0).take(pa.array(owner[at])),
                 pa.array(number[at].astype(np.int32)),
-                pa.array(mix(text + counts.astype(np.uint64), 42).view(np.int64)),
-                pa.array(_fingerprints(pairs, starts, counts).view(np.int64)),
-                pa.array(counts.astype(np.int32)),
+                pa.array(kind.view(np.int64)),
+                pa.array(marks.view(np.int64)),
+                _entries(lines.take(pa.array(at)), words, counts, new),
             ],
-            names=["doc_id", "line", "class", "mark", "words"],
+            names=["doc_id", "line", "class", "mark", "entries"],
         )
 
 
 def _fingerprints(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """SimHash of each line: bits that most of its word pairs have."""
+    """SimHash of each line: bits that most of its words have."""
     marks = np.zeros(len(starts), dtype=np.uint64)
     for low in range(0, len(starts), 4096):
         part = slice(low, low + 4096)
@@ -76,24 +86,35 @@ def _fingerprints(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) ->
     return marks
 
 
-def _keys() -> Column:
-    """The fingerprint's pairs of blocks, each with the pair's number on top."""
-    cuts = [64 * i // _BLOCKS for i in range(_BLOCKS + 1)]
-    blocks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(cuts, cuts[1:])]
-    pairs = [a | b for a, b in combinations(blocks, 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in pairs]
-    return F.array(*[F.xxhash64(F.lit(i), F.col("mark").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])
+def _entries(lines: pa.Array, words: np.ndarray, counts: np.ndarray, new: np.ndarray) -> pa.Array:
+    """Hashes under which each ``new`` line is entered."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    left = np.repeat(np.cumsum(counts), counts) - np.arange(len(words))
+    owners, keys = [], []
+    for size, least, most in _RUNS:
+        run = words
+        for i in range(1, size):
+            run = run * np.uint64(0xD6E8FEB86659FD93) + np.roll(words, -i)
+        run = mix(run, size)
+        share = np.where(new & (counts >= least) & (counts <= most), _ENTRIES / np.maximum(counts - size + 1, 1), 0)
+        taken = (left >= size) & (run / 2.0**64 < share[owner])
+        owners.append(owner[taken])
+        keys.append(run[taken])
+    owners, keys = np.concatenate(owners), np.concatenate(keys)
+    order = np.argsort(owners, kind="stable")
+    offsets = np.searchsorted(owners[order], np.arange(len(counts) + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys[order].view(np.int64)))
 
 
 def _plain(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "))
+    return F.trim(F.regexp_replace(F.lower(line), _PUNCTUATION, " "))
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     a = lines.select(F.col("class").alias("src"), F.col("text").alias("a"))
     b = lines.select(F.col("class").alias("dst"), F.col("text").alias("b"))
     longest = F.greatest(F.length("a"), F.length("b"))
-    most = F.floor(longest * (1 - similarity)).cast("int")
+    most = F.floor(longest * (1 - similarity) + 1e-9).cast("int")
     near = F.expr("levenshtein(a, b, most)")
     return pairs.join(a, "src").join(b, "dst").withColumn("most", most).where(near >= 0).select("src", "dst")
 
@@ -107,26 +128,23 @@ def group_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    rows = stored(texts.mapInArrow(_line_rows, f"doc_id {kind}, line int, class long, mark long, words int"), "lines")
-    classes = stored(
-        rows.groupBy("class").agg(
-            F.min(F.struct("doc_id", "line")).alias("first"), F.min("mark").alias("mark"), F.min("words").alias("words")
-        ),
-        "line-classes",
-    )
-    entries = classes.where(F.col("words") >= LEAST_WORDS).select("class", "mark", F.explode(_keys()).alias("key"))
+    rows = stored(texts.mapInArrow(_line_rows, f"doc_id {kind}, line int, class long, mark long, entries array<long>"), "lines")
+    classes = stored(rows.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first")), "line-classes")
+    entries = rows.select("class", "mark", F.explode("entries").alias("key"))
     held = Window.partitionBy("key")
     lead = F.struct(F.col("class").bitwiseXOR(F.col("key")).alias("order"), "mark")
     shared = stored(
         entries.withColumn("low", F.min(lead).over(held))
         .withColumn("high", F.max(F.col("class").bitwiseXOR(F.col("key"))).over(held))
         .where("low.order < high")
-        .select("key", "class", "mark", F.col("low.order").bitwiseXOR(F.col("key")).alias("lead"), F.col("low.mark").alias("lead_mark")),
+        .select("key", "class", "mark", F.col("low.order").bitwiseXOR(F.col("key")).alias("lead"), F.col("low.mark").alias("lead_mark"))
+        .distinct(),
         "line-index",
     )
 
     def pairs(rows: DataFrame, a: str, b: str, a_mark: str, b_mark: str) -> DataFrame:
-        near = F.bit_count(F.col(a_mark).bitwiseXOR(F.col(b_mark))) <= RADIUS
+        short = (F.col(a_mark) == 0) | (F.col(b_mark) == 0)
+        near = short | (F.bit_count(F.col(a_mark).bitwiseXOR(F.col(b_mark))) <= RADIUS)
         return rows.where((F.col(a) != F.col(b)) & near).select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
 
     tried = stored(pairs(shared, "class", "lead", "mark", "lead_mark"), "line-pairs")
