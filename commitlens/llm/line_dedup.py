@@ -4,13 +4,16 @@ Lines are compared as sequences of words without case and ASCII punctuation.  Eq
 ones form a class.  Edits leave most similar lines some run of words in common, so
 each class is entered under hashes of its runs, all of them or an even share of a long
 line's; the share depends on the hash alone, so similar lines keep the same runs.
-Classes that share an entry are compared: SimHashes of their words rule out most chance
+Lines of few words are entered under what remains without one word or a few
+characters, and under runs of characters.  Classes that share an entry are compared: SimHashes of their words rule out most chance
 meetings, and the edit similarity of the lines decides.  Of each connected group the first occurrence is kept.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +29,15 @@ from commitlens.scratch import stored
 SIMILARITY = 0.8
 #: SimHashes of the words of lines with a similarity of 0.8 differ in about 13 of 64 bits.
 RADIUS = 24
-#: So few words have no useful SimHash.
+#: Lines of fewer words are entered by their characters; so few words have no useful SimHash.
 LEAST_WORDS = 8
 #: (words in a run, least and most words of the lines entered by it).  The ranges
 #: overlap, so that similar lines of different length have one in common.
 _RUNS = ((3, 6, 19), (4, 16, 1 << 30))
 #: About this many runs of a line are entered.
 _ENTRIES = 12
+#: Characters in a run, and about how many such runs are entered.
+_CHARACTERS, _CHARACTER_ENTRIES = 8, 48
 _PUNCTUATION = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _BROADCAST_ROWS = 1_000_000
 
@@ -100,12 +105,37 @@ def _entries(lines: pa.Array, words: np.ndarray, counts: np.ndarray, new: np.nda
         taken = (left >= size) & (run / 2.0**64 < share[owner])
         owners.append(owner[taken])
         keys.append(run[taken])
+    short = np.flatnonzero(new & (counts < LEAST_WORDS))
+    for i, line in zip(short, lines.take(pa.array(short)).to_pylist()):
+        own = _short_entries(re.sub(_PUNCTUATION, " ", line.lower()).strip())
+        owners.append(np.full(len(own), i))
+        keys.append(own)
     owners, keys = np.concatenate(owners), np.concatenate(keys)
     order = np.argsort(owners, kind="stable")
     offsets = np.searchsorted(owners[order], np.arange(len(counts) + 1))
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(keys[order].view(np.int64)))
 
 
+def _short_entries(line: str) -> np.ndarray:
+    """Hashes of a line without one word, and of its runs of characters or, if it has
+    under 20 characters, of what remains without up to two of them."""
+
+    def hashed(parts: set[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(blake2b(p.encode(), digest_size=8).digest() for p in parts), dtype=np.uint64)
+
+    words = line.split(" ")
+    rest = {" ".join(words[:i] + words[i + 1 :]) for i in range(len(words))} if len(words) > 2 else set()
+    if len(line) < 20:
+        layer = {line}
+        for _ in range(min(2, len(line) // 5)):
+            rest |= layer
+            layer = {t[:i] + t[i + 1 :] for t in layer for i in range(len(t))}
+        return hashed(rest | layer)
+    n = len(line) - _CHARACTERS + 1
+    runs = hashed({line[i : i + _CHARACTERS] for i in range(n)})
+    return np.concatenate((hashed(rest | {line}), runs[runs / 2.0**64 < _CHARACTER_ENTRIES / n]))
+
+
 def _plain(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), _PUNCTUATION, " "))
 
