@@ -5,8 +5,8 @@ resemble an item if they share a word shingle, so shared shingles tell where win
 are worth a fingerprint; all others have a similarity of 0.  Windows and items get
 64-bit SimHash fingerprints.  Cut into one block more than the allowed number of
 differing bits, any two close fingerprints agree on a whole block, and a join on
-blocks finds them all.  What it finds is checked by the exact weighted similarity of
-the shingle sets.  Everything is built-in Spark expressions.
+blocks finds them all.  What it finds is checked by the exact similarity of the
+shingle sets, plain or weighted, whichever is higher.  Everything is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -71,8 +71,9 @@ def find_leaks(
     """doc_id, item_id, start, n_words and similarity of every benchmark item found.
 
     ``start`` counts the words before the best window.  Shingles have five words, or
-    all words of a shorter item; one held by several items weighs less.  Case is
-    ignored.  Null and blank texts match nothing, repeated rows count once, and other
+    all words of a shorter item.  ``similarity`` is the higher of two: with all shingles
+    alike, and with those held by several items weighing less, so neither a changed
+    passage of the item's own nor one it shares with others hides a quote.  Case is ignored.  Null and blank texts match nothing, repeated rows count once, and other
     columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), _words(F.coalesce("text", F.lit(""))).alias("words"))
@@ -134,11 +135,14 @@ def find_leaks(
     def total(shingles: Column) -> Column:
         return F.aggregate(shingles, F.lit(0.0), lambda acc, s: acc + s["weight"])
 
-    shared = total(F.filter("item", lambda s: F.array_contains("window", s["shingle"])))
+    common = F.filter("item", lambda s: F.array_contains("window", s["shingle"]))
     foreign = F.size(F.array_except("window", F.col("item.shingle")))
     best = Window.partitionBy("doc_id", "item_id").orderBy(F.desc("similarity"), "start")
     return (
-        close.withColumn("similarity", shared / (total(F.col("item")) + foreign))
+        close.withColumn(
+            "similarity",
+            F.greatest(total(common) / (total(F.col("item")) + foreign), F.size(common) / (F.size("item") + foreign)),
+        )
         .where(F.col("similarity") >= similarity)
         .withColumn("rank", F.row_number().over(best))
         .where("rank = 1")
