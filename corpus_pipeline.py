@@ -3,6 +3,8 @@
 Each stage takes what its predecessor kept: toxic documents go, one document of each
 near-duplicate group stays, documents that quote the benchmark go, sources are mixed
 to their target weights, and the result is dealt into shards of bounded size.
+
+Stages decide by row, not by ``doc_id``, since ids may repeat.
 """
 
 from __future__ import annotations
@@ -18,39 +20,64 @@ from commitlens.sources.tables import table_path
 _BROADCAST_IDS = 1_000_000
 
 
-def _without(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
-    """``docs`` without those whose id is in ``ids``."""
-    ids = stored(ids.distinct(), label)
-    ids = F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` that only equal rows share."""
+    return docs.withColumn("row_key", F.struct("doc_id", F.xxhash64(*docs.columns).alias("content")))
+
+
+def _listed(keys: DataFrame, label: str) -> DataFrame:
+    keys = stored(keys, label)
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_IDS else keys
+
+
+def _without(rows: DataFrame, keys: DataFrame, label: str) -> DataFrame:
+    """``rows`` without those whose key is in ``keys``."""
+    return rows.join(_listed(keys.distinct(), label), "row_key", "left_anti")
+
+
+def _once(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with one row of each key that ``keys`` holds several times."""
+    repeated = _listed(keys.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated-rows")
+    single = rows.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return rows.join(repeated, "row_key", "left_anti").unionByName(single)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a toxicity score under 0.5."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     model = toxicity.train(toxicity.labelled(docs, labels))
-    return _without(docs, toxicity.score(docs, model).where("score >= 0.5").select("doc_id"), "toxic")
+    rows = _keyed(docs)
+    toxic = toxicity.score(rows, model, id_col="row_key").where("score >= 0.5").select(F.col("doc_id").alias("row_key"))
+    return _without(rows, toxic, "toxic").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones."""
-    groups = jaccard_join.join_similar(docs)
-    return _without(docs, groups.where("doc_id != component_id").select("doc_id"), "near-duplicates")
+    """One row, with the smallest id, of each group of similar ones; equal rows count as similar."""
+    rows = _keyed(docs)
+    groups = stored(
+        jaccard_join.join_similar(rows, id_col="row_key").select(F.col("doc_id").alias("row_key"), "component_id"), "row-groups"
+    )
+    others = groups.where("row_key != component_id").select("row_key")
+    return _once(_without(rows, others, "near-duplicates"), groups).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that quote no benchmark item."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return _without(docs, decontamination.find_leaks(docs, benchmark).select("doc_id"), "leaks")
+    rows = _keyed(docs)
+    leaks = decontamination.find_leaks(rows, benchmark, id_col="row_key").select(F.col("doc_id").alias("row_key"))
+    return _without(rows, leaks, "leaks").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    sources = docs.select("doc_id", "text", F.array("source").alias("sources"))
-    copies = stored(mixing.mix(sources).where("copies != 1").select("doc_id", "copies"), "copies")
-    copies = F.broadcast(copies) if copies.count() <= _BROADCAST_IDS else copies
+    rows = _keyed(docs)
+    sources = rows.select(F.col("row_key").alias("doc_id"), "text", F.array("source").alias("sources"))
+    mixed = stored(mixing.mix(sources).select(F.col("doc_id").alias("row_key"), "copies"), "row-copies")
+    # Equal rows become one that is taken as often as all of them together.
+    copies = _listed(mixed.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies != 1"), "copies")
     times = F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("copies", F.lit(1))))
-    taken = docs.join(copies, "doc_id", "left").where("copies is null or copies > 0")
+    taken = _once(rows, mixed).join(copies, "row_key", "left").where("copies is null or copies > 0")
     return taken.withColumn("time", times).select(docs.columns)
 
 
