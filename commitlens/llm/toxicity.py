@@ -89,21 +89,31 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(weights[used], bias))], names=["slot", "weight"])
 
 
+def sampled(texts: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """place, label and text of the labelled rows, at most about ``sample`` of them.
+
+    Of more rows, those with the smallest hashes of text and ``doc_id`` are used, so a
+    group of copies is thinned like all others; repeated rows then count once.
+    """
+    row = F.xxhash64("text", "label", *[c for c in texts.columns if c == "doc_id"])
+    known = texts.where(F.col("label").isin(0, 1)).select(
+        F.xxhash64("text").alias("place"), F.col("label").cast("double").alias("label"), "text", row.alias("row")
+    )
+    if known.count() > sample:
+        total = known.select("row").distinct().count()
+        cut = min(-(1 << 63) + int(sample / total * 2.0**64), (1 << 63) - 1)
+        known = known.where(F.col("row") <= F.lit(cut)).dropDuplicates(["row"])
+    return known.select("place", "label", "text")
+
+
 def train(texts: DataFrame, sample: int = SAMPLE) -> list[tuple[int, float]]:
     """(slot, weight) of a model for rows of ``text`` and ``label`` (0 or 1), slot -1
     being the intercept.  Rows without a label are ignored; without rows of both
     labels the intercept alone gives the share of label 1.
 
-    Of more than ``sample`` rows, those with the smallest text hashes are used.
+    Of more than ``sample`` rows, :func:`sampled` takes a part.
     """
-    known = texts.where(F.col("label").isin(0, 1)).select(
-        F.xxhash64("text").alias("place"), F.col("label").cast("double").alias("label"), "text"
-    )
-    total = known.count()
-    if total > sample:
-        cut = -(1 << 63) + int(sample / total * 2.0**64)
-        known = known.where(F.col("place") < F.lit(cut))
-    slots = known.mapInArrow(_features, "place long, label double, slots binary")
+    slots = sampled(texts, sample).mapInArrow(_features, "place long, label double, slots binary")
     model = slots.repartition(1).mapInArrow(_train, "slot long, weight double").collect()
     return [(r["slot"], r["weight"]) for r in model]
 
@@ -133,6 +143,6 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``label`` of the documents that may be learned from."""
+    """``doc_id``, ``text`` and ``label`` of the documents that may be learned from."""
     known = labels.select("doc_id", F.col("toxic").alias("label")).where(F.col("label").isNotNull() & ~held_out())
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "label")
+    return docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "label")
