@@ -13,6 +13,7 @@ from commitlens.llm import (
     jaccard_join,
     line_dedup,
     mixing,
+    neighbours,
     secret_scan,
     sharding,
     token_files,
@@ -110,6 +111,11 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_dedup.link_vectors(_read(spark, data_dir, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest others of every fiftieth embedding."""
+    return neighbours.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document in compressed token files."""
     path = scratch_path(spark, "tokens")
