@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from commitlens.config import scratch_path
 from commitlens.llm import (
+    collocations,
     decontamination,
     jaccard_join,
     line_dedup,
@@ -116,6 +117,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most closely."""
+    return collocations.collocations(_read(spark, data_dir, "documents"))
+
+
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document in compressed token files."""
     path = scratch_path(spark, "tokens")

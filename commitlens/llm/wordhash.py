@@ -65,22 +65,30 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, first): row ``i`` has the words ``hashes[first[i]:first[i + 1]]``."""
-    hashes, _, first = _hashes(column, _SEPARATOR, 0)
+    hashes, _, first, _, _ = _hashes(column, _SEPARATOR, 0)
     return hashes, first
 
 
 def stemmed_hashes(column: pa.Array, stem: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(words, stems, first): hashes of words that ASCII punctuation separates too,
     and of the first ``stem`` bytes of each."""
-    return _hashes(column, _PLAIN, stem)
+    return _hashes(column, _PLAIN, stem)[:3]
 
 
-def _hashes(column: pa.Array, separator: np.ndarray, stem: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def placed_hashes(column: pa.Array, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, first, starts, ends) of words cut at the bytes that ``separator`` marks;
+    word ``i`` covers the bytes ``starts[i]:ends[i]`` of :func:`text_buffer`."""
+    hashes, _, first, starts, ends = _hashes(column, separator, 0)
+    return hashes, first, starts, ends
+
+
+def _hashes(column: pa.Array, separator: np.ndarray, stem: int) -> tuple[np.ndarray, ...]:
     data, offsets = text_buffer(column)
+    none, nowhere = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     if not len(column):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(1, np.int64)
+        return none, none, np.zeros(1, np.int64), nowhere, nowhere
     begin, total = int(offsets[0]), int(offsets[-1])
-    hashes, stems, places = [], [], []
+    hashes, stems, places, stops = [], [], [], []
     size = PIECE
     while begin < total:
         end = min(begin + size, total)
@@ -115,11 +123,13 @@ def _hashes(column: pa.Array, separator: np.ndarray, stem: int) -> tuple[np.ndar
             short = np.minimum(starts + stem, ends)
             stems.append(mix((sums[short] - sums[starts]) * inverse[starts]))
         places.append(starts + begin)
+        stops.append(ends + begin)
         begin, size = end, PIECE
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    first = np.searchsorted(np.concatenate(places), offsets)
-    return np.concatenate(hashes), np.concatenate(stems) if stem else np.zeros(0, np.uint64), first
+        return none, none, np.zeros(len(offsets), np.int64), nowhere, nowhere
+    found = np.concatenate(places)
+    first = np.searchsorted(found, offsets)
+    return np.concatenate(hashes), np.concatenate(stems) if stem else none, first, found, np.concatenate(stops)
 
 
 def shingle_hashes(words: np.ndarray, k: int = SHINGLE) -> np.ndarray:
