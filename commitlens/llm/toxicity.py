@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlens.llm.wordhash import mix, stemmed_hashes
+from commitlens.scratch import stored
 
 BITS = 20
 #: Bytes of a word that count as its stem.
@@ -83,6 +84,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = sorted((p, y, s) for b in batches for p, y, s in zip(*(c.to_pylist() for c in b.columns)))
+    if len({y for _, y, _ in rows}) < 2:
+        return
     texts = [np.frombuffer(s, np.int32) for _, _, s in rows]
     weights, bias = Ftrl().fit(texts, np.array([y for _, y, _ in rows], dtype=float))
     used = np.flatnonzero(weights)
@@ -109,7 +112,7 @@ def sampled(texts: DataFrame, sample: int = SAMPLE) -> DataFrame:
 def train(texts: DataFrame, sample: int = SAMPLE) -> list[tuple[int, float]]:
     """(slot, weight) of a model for rows of ``text`` and ``label`` (0 or 1), slot -1
     being the intercept.  Rows without a label are ignored; without rows of both
-    labels the intercept alone gives the share of label 1.
+    labels there is nothing to tell them apart by, and the model is empty.
 
     Of more than ``sample`` rows, :func:`sampled` takes a part.
     """
@@ -120,17 +123,18 @@ def train(texts: DataFrame, sample: int = SAMPLE) -> list[tuple[int, float]]:
 
 def score(docs: DataFrame, model: list[tuple[int, float]], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and ``score`` (0 to 1) for every row; null and empty texts get the
-    score of a text without features.  Repeated rows stay, other columns are ignored."""
+    score of a text without features.  An empty model scores 0, so nothing is rejected
+    for want of labels.  Repeated rows stay, other columns are ignored."""
     weights = np.zeros(1 << BITS, dtype=np.float32)
     held = np.array([s for s, _ in model if s >= 0], dtype=np.int64)
     values = np.array([w for s, w in model if s >= 0], dtype=np.float32)
-    bias = sum(w for s, w in model if s < 0)
+    bias = sum(w for s, w in model if s < 0) if model else -np.inf
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights[held] = values
         for batch in batches:
             total = [weights[slots].sum() for slots in _slots(batch.column(1))]
-            scores = 1 / (1 + np.exp(-np.clip(np.array(total, dtype=float) + bias, -35, 35)))
+            scores = np.exp(-np.logaddexp(0, -(np.array(total, dtype=float) + bias)))
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], names=["doc_id", "score"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -142,7 +146,17 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of the documents that may be learned from."""
-    known = labels.select("doc_id", F.col("toxic").alias("label")).where(F.col("label").isNotNull() & ~held_out())
-    return docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", "text", "label")
+def labelled(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of documents to learn from.
+
+    Of more than ``sample`` labelled ones, those whose ids have the smallest hashes are
+    taken.  That is settled by ids alone; only the chosen texts are moved.
+    """
+    known = labels.select("doc_id", F.col("toxic").alias("label")).where(F.col("label").isin(0, 1) & ~held_out()).distinct()
+    chosen = stored(docs.select("doc_id").distinct().join(known, "doc_id"), "labelled")
+    total = chosen.count()
+    if total > sample:
+        cut = -(1 << 63) + int(sample / total * 2.0**64)
+        chosen = chosen.where(F.xxhash64("doc_id") <= F.lit(cut))
+    # About ``sample`` rows.
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label"), "labelled-texts")
