@@ -8,7 +8,7 @@ share of all commits) costs no more than any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlens.functions.dates import local_date, week_start
@@ -85,6 +85,25 @@ def new_committers_per_week(commits: DataFrame) -> DataFrame:
     )
 
 
+def committer_retention(commits: DataFrame) -> DataFrame:
+    """Per month in which names made their first commit, and months since then: how many
+    of them commit again.
+
+    One pass reduces the commits to each name's set of active months (UTC).
+    """
+    date = local_date("committer_date")
+    month = (F.year(date) * 12 + F.month(date) - 1).alias("month")
+    months = named(commits).groupBy("committer_name").agg(F.collect_set(month).alias("months"))
+    active = months.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = active.groupBy("first", (F.col("month") - F.col("first")).alias("months_since")).agg(F.count(F.lit(1)).alias("num_active"))
+    # Every name of a cohort is active in its first month.
+    size = F.max("num_active").over(Window.partitionBy("first"))
+    cohort = F.format_string("%04d-%02d", F.expr("first div 12").cast("int"), F.col("first") % 12 + 1)
+    return counts.withColumn("cohort_size", size).select(
+        cohort.alias("cohort_month"), "months_since", "cohort_size", "num_active", (F.col("num_active") / F.col("cohort_size")).alias("retention")
+    )
+
+
 def inactive_committers(commits: DataFrame, cutoff) -> DataFrame:
     """Names whose latest commit lies before ``cutoff`` (an instant column)."""
     last = named(commits).groupBy("committer_name").agg(F.max("committer_date").alias("last_commit"))

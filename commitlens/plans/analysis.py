@@ -51,6 +51,11 @@ def longest_span(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.longest_span(_commits(spark, data_dir))
 
 
+def committer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the committers who started in a month, how many are active in each later one."""
+    return C.committer_retention(_commits(spark, data_dir))
+
+
 def heatmap_counts(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Commits per weekday and uneven three-hour block, calendar order."""
     return H.heatmap_counts(_commits(spark, data_dir), tz)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlens.functions.dates import days_before, parse_iso_instant
+from commitlens.operators.audit import audit_commits
 from commitlens.plans.ingest import fetched_per_request
 from commitlens.sources import extract as X
 from commitlens.sources.extract import DEFAULT_LOOKBACK_DAYS
@@ -81,3 +82,8 @@ def late_commits(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("num_commits", F.lit(0)).cast("bigint").alias("num_commits"),
         F.coalesce("num_late", F.lit(0)).cast("bigint").alias("num_late"),
     )
+
+
+def audit_fetched_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every commit on the saved pages: whether it is stored, or why not."""
+    return audit_commits(_repos(spark, data_dir), _pages(spark, data_dir), read_table(spark, data_dir, "commits"))

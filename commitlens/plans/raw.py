@@ -94,3 +94,13 @@ def repo_new_authors_per_week(spark: SparkSession, data_dir: str) -> DataFrame:
 def repo_weekly_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits and active authors per repository and week."""
     return R.repo_weekly_commits(_commits(spark, data_dir))
+
+
+def repo_apply_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long written changes wait to be applied, per repository."""
+    return R.repo_apply_delay(_raw(spark, data_dir))
+
+
+def fork_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits that two related repositories share, and those only one of them has."""
+    return R.fork_divergence(_raw(spark, data_dir))

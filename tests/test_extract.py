@@ -44,6 +44,25 @@ def test_fetch_pages_walks_every_request(spark):
     assert pages.where(F.col("fetched_at").isNull()).count() == 0
 
 
+def moody_service(endpoint, since, cursor):
+    """Made-up responses behind cursors that can't be counted up."""
+    assert since in ("2024-07-05T12:00:00Z", "2024-12-25T12:00:00Z", "2024-12-02T12:00:00Z")
+    if endpoint.endswith(".git/commits"):
+        raise TimeoutError("no answer")
+    if "other" in endpoint:
+        return 200, '{"message": "moved"}', "more"
+    return {1: (200, "[]", "x9"), "x9": (200, '[{"sha": "a"}, {"sha": "a"}]', "b2"), "b2": (200, "[1]", None)}[cursor]
+
+
+def test_walk_follows_opaque_markers_and_reports_failures(spark):
+    pages = X.fetch_pages(X.request_plan(requests(spark)), moody_service, max_parallel=2)
+    got = sorted((r["request_id"], r["page_no"], r["status"], r["body"]) for r in pages.collect())
+    assert got == [
+        (1, 1, 200, "[]"), (1, 2, 200, '[{"sha": "a"}, {"sha": "a"}]'), (1, 3, 200, "[1]"),
+        (2, 1, 0, '{"message": "no answer"}'), (3, 1, 200, '{"message": "moved"}'),
+    ]
+
+
 def test_fetch_summary_reports_total(spark, sf001):
     from commitlens.plans import pages
 
