@@ -61,26 +61,28 @@ def window_entropy(word: Column, window: int = WINDOW) -> Column:
     """Largest Shannon entropy, in bits per character, of any window of ``word``.
 
     With counts c in a window of w characters it is log2(w) - sum(c log2 c) / w;
-    a step changes two counts and so two terms of that sum.
+    a step changes two counts and so two terms of that sum.  Each step sees only the
+    window before it, so the work grows with the word's length.
     """
     terms = F.array(*[F.lit(c * math.log2(c) if c else 0.0) for c in range(window + 2)])
 
     def count(text: Column, char: Column) -> Column:
         return F.length(text) - F.length(F.replace(text, char, F.lit("")))
 
-    def step(acc: Column, i: Column) -> Column:
-        char = F.substring(word, i, F.lit(1))
-        old = F.substring(word, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
+    def step(acc: Column, char: Column) -> Column:
+        old = acc["recent"]
+        full = F.length(old) == window
         came = count(old, char)
         total = acc["total"] + F.get(terms, came + 1) - F.get(terms, came)
-        first = F.substring(old, F.lit(1), F.lit(1))
+        first = F.substring(old, 1, 1)
         left = count(old, first) + (first == char).cast("int")
-        total = F.when(i > window, total - F.get(terms, left) + F.get(terms, left - 1)).otherwise(total)
-        bits = F.when(i >= window, F.lit(math.log2(window)) - total / window).otherwise(F.lit(0.0))
-        return F.struct(total.alias("total"), F.greatest(acc["best"], bits).alias("best"))
+        total = F.when(full, total - F.get(terms, left) + F.get(terms, left - 1)).otherwise(total)
+        bits = F.when(F.length(old) >= window - 1, F.lit(math.log2(window)) - total / window).otherwise(F.lit(0.0))
+        recent = F.concat(F.when(full, F.substring(old, 2, window)).otherwise(old), char)
+        return F.struct(recent.alias("recent"), total.alias("total"), F.greatest(acc["best"], bits).alias("best"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, step)["best"]
+    start = F.struct(F.lit("").alias("recent"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.split(word, ""), start, step)["best"]
 
 
 def scan(docs: DataFrame, allowed: Sequence[str] = ALLOWED, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -97,12 +99,17 @@ def scan(docs: DataFrame, allowed: Sequence[str] = ALLOWED, id_col: str = "doc_i
         "doc_id", "_text", base.alias("base"), _spans(text, ENTROPY, len(BASE), CANDIDATE, 0, WINDOW).alias("more")
     )
 
-    def secret(span: Column) -> Column:
-        word = F.substring(F.col("_text"), span["start"] + 1, span["end"] - span["start"])
+    # Candidates have the least length already, so spans and strings pair up.
+    words = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    candidates = F.arrays_zip(F.col("more").alias("span"), words.alias("word"))
+
+    def secret(candidate: Column) -> Column:
+        span, word = candidate["span"], candidate["word"]
         suspect = ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
         for pattern in allowed:
             suspect = suspect & ~F.regexp_like(word, F.lit(pattern))
         least = F.when(F.regexp_like(word, F.lit("^[0-9a-fA-F-]+$")), HEX_BITS).otherwise(TOKEN_BITS)
         return suspect & (window_entropy(word) >= least)
 
-    return found.select("doc_id", F.array_sort(F.concat("base", F.filter("more", secret))).alias("found"))
+    secrets = F.transform(F.filter(candidates, secret), lambda candidate: candidate["span"])
+    return found.select("doc_id", F.array_sort(F.concat("base", secrets)).alias("found"))
