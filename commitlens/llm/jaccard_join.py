@@ -292,11 +292,22 @@ def _linked_in_block(block: pa.Table) -> pa.Table:
 
 
 def _in_blocks(entries: DataFrame, data: DataFrame) -> GroupedData:
-    """Members of each key with their data, grouped so that any two meet."""
-    blocks = F.ceil(F.col("members") / _BLOCK)
-    placed = entries.withColumn("own", F.pmod(F.xxhash64("class", "key"), blocks)).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
+    """Members of each key with their data, grouped so that any two of different labels meet.
+
+    Members of the key's most frequent label needn't meet each other: each of their blocks
+    only meets the blocks of the other members, which come first.
+    """
+    labels = entries.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    blocks = labels.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("n")).select(
+        "key",
+        F.col("main.label").alias("main"),
+        F.ceil((F.col("n") - F.col("main.n")) / _BLOCK).alias("rest_blocks"),
+        F.ceil(F.col("main.n") / _BLOCK).alias("main_blocks"),
     )
+    is_main, hashed = F.col("label") == F.col("main"), F.xxhash64("class", "key")
+    own = F.when(is_main, F.col("rest_blocks") + F.pmod(hashed, "main_blocks")).otherwise(F.pmod(hashed, "rest_blocks"))
+    met = F.when(is_main, F.col("rest_blocks")).otherwise(F.col("rest_blocks") + F.col("main_blocks"))
+    placed = entries.join(blocks, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
     units = placed.select(
         "key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "class", "label"
     )
@@ -312,10 +323,8 @@ def _block_links(entries: DataFrame, described: Callable[..., DataFrame]) -> Dat
     edge = "src long, dst long"
     outlines = described(entries.select("class"), False)
     groups = connected_components(_in_blocks(entries, outlines).applyInArrow(_possible_in_block, edge))
-    sizes = groups.groupBy(F.col("component").alias("key")).agg(F.count(F.lit(1)).alias("members"))
     members = stored(
         groups.select(F.col("component").alias("key"), F.col("node").alias("class"))
-        .join(sizes, "key")
         .join(entries.select("class", "label").distinct(), "class"),
         "shingle-blocks",
     )
