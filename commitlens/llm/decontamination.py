@@ -76,7 +76,7 @@ def find_leaks(
     passage of the item's own nor one it shares with others hides a quote.  Case is ignored.  Null and blank texts match nothing, repeated rows count once, and other
     columns are ignored.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), _words(F.coalesce("text", F.lit(""))).alias("words"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     wide = (
         benchmark.where(F.length(F.trim("text", F.lit(_BLANK))) > 0)
         .select("item_id", _words(F.col("text")).alias("words"))
@@ -101,9 +101,9 @@ def find_leaks(
     held = places.groupBy("shingle").agg(F.countDistinct("item_id").alias("items"))
     places = _small(places)
 
-    found = None
+    found, split = None, texts.select("doc_id", _words(F.col("text")).alias("words"))
     for w in widths:
-        own = texts.select("doc_id", F.posexplode(_shingles(F.col("words"), w)).alias("at", "shingle"))
+        own = split.select("doc_id", F.posexplode(_shingles(F.col("words"), w)).alias("at", "shingle"))
         hits = own.join(places, "shingle").where(F.col("width") == w)
         found = hits if found is None else found.unionByName(hits)
     starts = stored(
@@ -113,7 +113,11 @@ def find_leaks(
 
     first = F.greatest(F.col("start"), F.lit(0))
     window = F.slice("words", first + 1, F.col("n_words") + F.least(F.col("start"), F.lit(0)))
-    windows = shingled(texts.join(_small(starts), "doc_id").withColumn("words", window)).select(
+    # Only documents with a hit are split again, once for all their windows.
+    spans = starts.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "width", "start")).alias("spans"))
+    hit = texts.join(_small(stored(spans, "leak-spans")), "doc_id").select("doc_id", _words(F.col("text")).alias("words"), "spans")
+    opened = hit.select("doc_id", "words", F.explode("spans").alias("span")).select("doc_id", "words", "span.*")
+    windows = shingled(opened.withColumn("words", window)).select(
         "doc_id", "item_id", "start", "n_words", F.array_distinct("shingles").alias("window")
     )
     weighted = (
