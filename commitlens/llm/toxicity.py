@@ -28,6 +28,8 @@ STEM = 4
 #: At most about this many labelled texts train the model.
 SAMPLE = 12_000
 EPOCHS = 4
+#: Texts whose words are held in memory together.
+_AT_ONCE = 500
 _SKIP = np.uint64(0xA0761D6478BD642F)
 
 
@@ -70,10 +72,10 @@ class Ftrl:
 
 
 def _slots(texts: pa.Array) -> Iterator[np.ndarray]:
-    words, stems, first = stemmed_hashes(texts, STEM)
-    for i in range(len(texts)):
-        own = slice(first[i], first[i + 1])
-        yield features(words[own], stems[own])
+    for low in range(0, len(texts), _AT_ONCE):
+        words, stems, first = stemmed_hashes(texts.slice(low, _AT_ONCE), STEM)
+        for begin, end in zip(first, first[1:]):
+            yield features(words[begin:end], stems[begin:end])
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,11 +78,11 @@ def stemmed_hashes(column: pa.Array, stem: int) -> tuple[np.ndarray, np.ndarray,
 def placed_hashes(column: pa.Array, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hashes, first, starts, ends) of words cut at the bytes that ``separator`` marks;
     word ``i`` covers the bytes ``starts[i]:ends[i]`` of :func:`text_buffer`."""
-    hashes, _, first, starts, ends = _hashes(column, separator, 0)
+    hashes, _, first, starts, ends = _hashes(column, separator, 0, placed=True)
     return hashes, first, starts, ends
 
 
-def _hashes(column: pa.Array, separator: np.ndarray, stem: int) -> tuple[np.ndarray, ...]:
+def _hashes(column: pa.Array, separator: np.ndarray, stem: int, placed: bool = False) -> tuple[np.ndarray, ...]:
     data, offsets = text_buffer(column)
     none, nowhere = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     if not len(column):
@@ -123,13 +123,14 @@ def _hashes(column: pa.Array, separator: np.ndarray, stem: int) -> tuple[np.ndar
             short = np.minimum(starts + stem, ends)
             stems.append(mix((sums[short] - sums[starts]) * inverse[starts]))
         places.append(starts + begin)
-        stops.append(ends + begin)
+        if placed:
+            stops.append(ends + begin)
         begin, size = end, PIECE
     if not hashes:
         return none, none, np.zeros(len(offsets), np.int64), nowhere, nowhere
     found = np.concatenate(places)
     first = np.searchsorted(found, offsets)
-    return np.concatenate(hashes), np.concatenate(stems) if stem else none, first, found, np.concatenate(stops)
+    return np.concatenate(hashes), np.concatenate(stems) if stem else none, first, found, np.concatenate(stops) if placed else nowhere
 
 
 def shingle_hashes(words: np.ndarray, k: int = SHINGLE) -> np.ndarray:
