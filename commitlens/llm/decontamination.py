@@ -117,7 +117,9 @@ def find_leaks(
     spans = starts.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "width", "start")).alias("spans"))
     hit = texts.join(_small(stored(spans, "leak-spans")), "doc_id").select("doc_id", _words(F.col("text")).alias("words"), "spans")
     opened = hit.select("doc_id", "words", F.explode("spans").alias("span")).select("doc_id", "words", "span.*")
-    windows = shingled(opened.withColumn("words", window)).select(
+    # Each step is stored before the next uses it many times over: Spark would otherwise
+    # put the expressions into one another and compute them anew for every use.
+    windows = shingled(stored(opened.withColumn("words", window), "leak-words")).select(
         "doc_id", "item_id", "start", "n_words", F.array_distinct("shingles").alias("window")
     )
     weighted = (
@@ -127,8 +129,8 @@ def find_leaks(
         .groupBy("item_id")
         .agg(F.collect_list(F.struct("shingle", (1 / F.col("items")).alias("weight"))).alias("item"))
     )
-    marked = windows.withColumn("mark", _fingerprint(F.col("window")))
-    known = weighted.withColumn("item_mark", _fingerprint(F.col("item.shingle")))
+    marked = stored(stored(windows, "leak-shingles").withColumn("mark", _fingerprint(F.col("window"))), "leak-marks")
+    known = stored(weighted.withColumn("item_mark", _fingerprint(F.col("item.shingle"))), "benchmark-marks")
     close = (
         marked.withColumn("block", F.explode(_blocks(F.col("mark"), radius)))
         .join(known.withColumn("block", F.explode(_blocks(F.col("item_mark"), radius))), ["item_id", "block"])
