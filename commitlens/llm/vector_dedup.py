@@ -166,43 +166,17 @@ def _searcher(index: Quantiser, cosine: float):
     return search
 
 
-def link_vectors(
-    vectors: DataFrame, cosine: float = COSINE, margin: float = MARGIN, id_col: str = "vec_id", vector_col: str = "embedding"
-) -> DataFrame:
-    """vec_id, n_links, component_id and kept for every row of ``vectors``.
-
-    ``n_links`` counts the other vectors linked directly, ``component_id`` is the
-    smallest id reachable over links, and ``kept`` marks it.  Vectors that are null,
-    empty, zero, of another length than most, or hold null or non-finite components
-    link with nothing.  Repeated rows link with each other; other columns are ignored.
-    """
-    spark = vectors.sparkSession
-    vector = F.col(vector_col).cast("array<double>")
-    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    usable = F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
-    read = vectors.select(F.col(id_col).alias("vec_id"), vector.alias("embedding"), usable.alias("usable")).select(
-        "vec_id", "embedding", "usable", F.xxhash64("embedding").alias("h1"), F.hash("embedding").alias("h2")
-    )
-    alone = read.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sizes = read.where("usable").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if sizes is None:
-        return alone
-    fits = F.col("usable") & (F.size("embedding") == sizes["n"])
-    classes = stored(
-        read.where(fits).groupBy("h1", "h2").agg(
-            F.min("vec_id").alias("class"), F.count(F.lit(1)).alias("members"), F.first("embedding").alias("embedding")
-        ),
-        "vector-classes",
-    )
-    total = classes.count()
-    sample = classes.select("h1", "embedding")
+def _links(vectors: DataFrame, cosine: float, margin: float) -> DataFrame:
+    """class, links and other of the ``vectors`` (class, members, h1, embedding), all of one length."""
+    total = vectors.count()
+    sample = vectors.select("h1", "embedding")
     if total > SAMPLE:
         sample = sample.where(F.col("h1") < F.lit(-(1 << 63) + int(SAMPLE / total * 2.0**64)))
     rows = np.array([r["embedding"] for r in sample.orderBy("h1").collect()])
     index = Quantiser(rows, min(_MOST_LISTS, max(1, int(math.sqrt(total)))))
 
     placed = stored(
-        classes.select("class", "members", "embedding").mapInArrow(
+        vectors.select("class", "members", "embedding").mapInArrow(
             _placer(index, margin),
             "class long, members long, embedding array<double>, home int, lists array<int>, code binary, error double",
         ),
@@ -231,22 +205,55 @@ def link_vectors(
         )
 
     units = blocks(placed.withColumn("list", F.col("home")), "store", "ask", True).unionByName(blocks(asks, "ask", "store", False))
-    found = stored(
+    return stored(
         units.groupBy("list", "store_block", "ask_block").applyInArrow(_searcher(index, cosine), "class long, links long, other long"),
         "vector-links",
     )
+
+
+def link_vectors(
+    vectors: DataFrame, cosine: float = COSINE, margin: float = MARGIN, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> DataFrame:
+    """vec_id, n_links, component_id and kept for every row of ``vectors``.
+
+    ``n_links`` counts the other vectors linked directly, ``component_id`` is the
+    smallest id reachable over links, and ``kept`` marks it.  Vectors link only with
+    others of their length; each length has an index of its own.  Vectors that are null,
+    empty, zero, or hold null or non-finite components link with nothing.  Repeated rows
+    link with each other, different vectors under one id are told apart, an empty table
+    gives an empty result, and other columns are ignored.
+    """
+    vector = F.col(vector_col).cast("array<double>")
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    usable = F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
+    read = vectors.select(F.col(id_col).alias("vec_id"), vector.alias("embedding"), usable.alias("usable")).select(
+        "vec_id", "embedding", "usable", F.xxhash64("embedding").alias("h1"), F.hash("embedding").alias("h2")
+    )
+    classes = read.where("usable").groupBy("h1", "h2").agg(
+        F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("members"), F.first("embedding").alias("embedding")
+    )
+    # Numbered as they are written, so that the numbers stay.
+    classes = stored(classes.withColumn("class", F.monotonically_increasing_id()).withColumn("n", F.size("embedding")), "vector-classes")
+    found = None
+    for row in classes.select("n").distinct().orderBy("n").collect():
+        own = _links(classes.where(F.col("n") == row["n"]), cosine, margin)
+        found = own if found is None else found.unionByName(own)
+    if found is None:
+        return read.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+
     labels = connected_components(found.select(F.col("class").alias("src"), F.col("other").alias("dst")))
     counted = stored(
-        classes.select("h1", "h2", "class", "members")
+        classes.select("h1", "h2", "class", "first", "members")
         .join(found.groupBy("class").agg(F.sum("links").alias("links")), "class", "left")
         .join(labels.withColumnRenamed("node", "class"), "class", "left")
         .select(
-            "h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("members") - 1).alias("links"), F.coalesce("component", "class").alias("component")
+            "h1", "h2", "first", (F.coalesce("links", F.lit(0)) + F.col("members") - 1).alias("links"), F.coalesce("component", "class").alias("label")
         ),
         "vector-groups",
     )
-    out = read.withColumn("fits", fits).join(counted.withColumn("fits", F.lit(True)), ["h1", "h2", "fits"], "left")
+    smallest = counted.groupBy("label").agg(F.min("first").alias("component"))
+    known = counted.join(smallest, "label").select("h1", "h2", "links", "component", F.lit(True).alias("usable"))
     component = F.coalesce("component", "vec_id")
-    return out.select(
+    return read.join(known, ["h1", "h2", "usable"], "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept")
     )
