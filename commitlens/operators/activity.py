@@ -139,7 +139,8 @@ def activity_gaps(commits: DataFrame) -> DataFrame:
     max_gap_seconds is in whole seconds; gap_start is the earlier time of the
     first (earliest) of the largest gaps.  One summary row per (name, hour) gives
     the gaps between hours.  Gaps inside an hour are shorter than an hour, so
-    single commits are compared only for names without a gap of that length.
+    single commits are compared only for names without a gap of that length, hour
+    by hour: no task orders all commits of a name that never rests.
     """
     rows = _named_micros(commits)
     seconds = F.floor(F.col("gap") / _US).cast("bigint")
@@ -150,18 +151,19 @@ def activity_gaps(commits: DataFrame) -> DataFrame:
     best = between.groupBy("committer_name").agg(
         F.min(F.when(F.col("start").isNotNull(), F.struct((-seconds).alias("neg"), F.col("start")))).alias("b")
     )
-    settled = F.coalesce(F.col("b.neg") <= -3600, F.lit(False))
-    busy = best.where(~settled).select("committer_name")
-    in_order = Window.partitionBy("committer_name").orderBy("us")
+    busy = best.where(F.coalesce(F.col("b.neg") > -3600, F.lit(True))).select("committer_name")
+    in_order = Window.partitionBy("committer_name", "bucket").orderBy("us")
     inside = (
         rows.join(busy, "committer_name", "left_semi")
         .withColumn("start", F.lag("us").over(in_order))
         .where(F.col("start").isNotNull())
         .withColumn("gap", F.col("us") - F.col("start"))
-        .groupBy("committer_name")
+        .groupBy("committer_name", "bucket")
         .agg(longest)
+        .select("committer_name", "b")
     )
-    return best.where(settled).unionByName(inside).select(
+    largest = best.where(F.col("b").isNotNull()).unionByName(inside).groupBy("committer_name").agg(F.min("b").alias("b"))
+    return largest.select(
         "committer_name",
         (-F.col("b.neg")).cast("bigint").alias("max_gap_seconds"),
         F.timestamp_micros(F.col("b.start")).alias("gap_start"),

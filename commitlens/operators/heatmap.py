@@ -125,6 +125,12 @@ def heatmap_per_repo(raw: DataFrame) -> DataFrame:
     return cells.select("repo_url", "day", "hour_block", "num_commits")
 
 
+def heatmap_per_month(stored: DataFrame) -> DataFrame:
+    """Heatmap cells per ``commit_month`` of the stored table (UTC)."""
+    cells = _labelled(_hour_cells(stored, ["commit_month"], wall_micros("committer_date")), ["commit_month"])
+    return cells.select("commit_month", "day", "hour_block", "num_commits")
+
+
 def activity_report(commits: DataFrame, k: int = 5, tz: str = "UTC") -> DataFrame:
     """Top names, longest span and heatmap from one pass over ``commits``."""
     micros = wall_micros("committer_date", tz)

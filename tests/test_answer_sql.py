@@ -4,11 +4,11 @@ import inspect
 
 import pytest
 
-from commitlens.plans import analysis, pages, raw, records, roundtrip, views
+from commitlens.plans import analysis, lookup, pages, raw, records, roundtrip, views
 from commitlens.plans import sql as answer_sql
 from tests.compare import assert_same
 
-MODULES = [analysis, records, pages, raw, views, roundtrip]
+MODULES = [analysis, records, pages, raw, views, roundtrip, lookup]
 
 
 def plan_for(name):

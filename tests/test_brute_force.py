@@ -79,6 +79,16 @@ def test_gaps_match_python(spark, seed):
     assert got == python_gaps(rows)
 
 
+def test_gaps_of_names_that_never_rest(spark):
+    bot = [(f"b{i}", "bot", "b@example.com", START + timedelta(minutes=7 * i + (i > 40) * 9)) for i in range(90)]
+    hour = [(f"h{i}", "one hour", "h@example.com", START + timedelta(minutes=m)) for i, m in enumerate((1, 9, 30, 51))]
+    rows = [(i, n, e, t.strftime("%Y-%m-%dT%H:%M:%SZ")) for i, n, e, t in bot + hour]
+    rows.append(("x", "once", "x@example.com", "2024-01-01T00:00:00Z"))
+    got = {r[0]: (r[1], r[2].replace(tzinfo=None)) for r in A.activity_gaps(commits_frame(spark, rows)).collect()}
+    assert got == python_gaps(rows)
+    assert got["bot"][0] == 16 * 60 and got["one hour"][0] == 21 * 60
+
+
 def python_components(edges):
     parent = {}
 
