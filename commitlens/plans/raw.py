@@ -104,3 +104,8 @@ def repo_apply_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def fork_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits that two related repositories share, and those only one of them has."""
     return R.fork_divergence(_raw(spark, data_dir))
+
+
+def commit_message_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each repository's work is fixes, features, docs, chores and releases."""
+    return R.commit_message_kinds(_raw(spark, data_dir))

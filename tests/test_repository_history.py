@@ -85,3 +85,12 @@ def test_audit_gives_the_first_reason(spark):
         (2, "lost"): "failed_request", (2, "stored"): "stored", (2, "old"): "failed_request",
     }
     assert audit_commits(repos, pages.where(F.lit(False)), commits).count() == 0
+
+
+def test_message_kinds_are_whole_first_words(spark):
+    messages = ["fix: x", "Fix(ui)!: x", "FIX x", "Fixes x", " fix x", "fix", None, "docs\nx", "feat_x", "fixé"]
+    rows = [("r", str(i), (m,)) for i, m in enumerate(messages)] + [("r", "0", ("fix: x",)), ("r", "0", ("zzz",)), ("q", "0", (None,))]
+    raw = spark.createDataFrame(rows, "repo_url string, sha string, commit struct<message: string>")
+    got = {(r["repo_url"], r["kind"]): (r["num_commits"], r["share"]) for r in R.commit_message_kinds(raw).collect()}
+    assert len(got) == 10 and got["r", "fix"] == (4, 0.4) and got["r", "docs"] == (1, 0.1)
+    assert got["r", "feat"] == got["q", "fix"] == (0, 0.0)
