@@ -28,8 +28,9 @@ def audit_commits(repos: DataFrame, pages: DataFrame, commits: DataFrame) -> Dat
     """
     cutoff = days_before(F.col("requested_at"), F.coalesce("lookback_days", F.lit(DEFAULT_LOOKBACK_DAYS)))
     known = pages.join(repos.select("request_id", cutoff.alias("cutoff")), "request_id")
-    good = F.coalesce(is_good_page(), F.lit(False))
-    elements = known.select("request_id", "cutoff", good.alias("good"), F.explode_outer(F.when(good, F.from_json("body", "array<string>"))).alias("element"))
+    # In a step of its own: next to the explode, Spark would check the whole body again for every element.
+    judged = known.select("request_id", "cutoff", "body", F.coalesce(is_good_page(), F.lit(False)).alias("good"))
+    elements = judged.select("request_id", "cutoff", "good", F.explode_outer(F.when(F.col("good"), F.from_json("body", "array<string>"))).alias("element"))
     flat = flat_elements(elements.select("request_id", "cutoff", "good", F.from_json("element", COMMIT_OBJECT).alias("c")))
     checked = with_validation(flat, F.col("author_present"))
     valid = F.col("reason").isNull()

@@ -79,3 +79,14 @@ def test_lookback_prunes_months_of_a_partitioned_table(spark, sf001):
     plan = plan_text(df)
     assert "PartitionFilters: [isnotnull(commit_month" in plan and "commit_month#" in plan
     assert df.count() == analysis.commits_in_lookback(spark, sf001).count()
+
+
+def test_audit_checks_each_page_once_not_once_per_commit(spark, sf001, monkeypatch):
+    from commitlens.operators import audit
+
+    plans = []
+    stored = audit.stored
+    monkeypatch.setattr(audit, "stored", lambda df, label: plans.append(plan_text(df)) or stored(df, label))
+    audit.audit_commits(*[read_table(spark, sf001, name) for name in ("repos", "api_pages", "commits")])
+    per_commit, per_page = plans[0].split("Generate", 1)
+    assert "lengthOfJsonArray" in per_page and "lengthOfJsonArray" not in per_commit

@@ -87,6 +87,17 @@ def test_audit_gives_the_first_reason(spark):
     assert audit_commits(repos, pages.where(F.lit(False)), commits).count() == 0
 
 
+def test_audit_of_null_and_repeated_rows(spark):
+    noon = datetime(2025, 1, 1, 12, tzinfo=timezone.utc)
+    author = {"name": "n", "email": "e@example.com", "date": "2024-11-01T00:00:00Z"}
+    body = json.dumps([{"sha": "a", "commit": {"author": author}}, None])
+    repos = spark.createDataFrame([(1, "u", 30, noon), (1, "u", 90, noon), (2, "u", 30, noon), (3, "u", 90, noon), (4, "u", 90, None), (None, "u", 90, noon)], REPOS)
+    pages = [(1, 200, body), (1, 200, body), (2, 200, body), (2, 200, None), (3, 200, body), (3, None, body), (4, 200, body), (4, 200, "[]"), (None, 200, body)]
+    pages = spark.createDataFrame([(r, "u", 1, s, b, noon) for r, s, b in pages], API_PAGES)
+    got = sorted(tuple(r) for r in audit_commits(repos, pages, commits_frame(spark)).collect())
+    assert got == [(1, "a", "missing"), (2, "a", "failed_request"), (3, "a", "failed_request"), (4, "a", "too_old")]
+
+
 def test_message_kinds_are_whole_first_words(spark):
     messages = ["fix: x", "Fix(ui)!: x", "FIX x", "Fixes x", " fix x", "fix", None, "docs\nx", "feat_x", "fixé"]
     rows = [("r", str(i), (m,)) for i, m in enumerate(messages)] + [("r", "0", ("fix: x",)), ("r", "0", ("zzz",)), ("q", "0", (None,))]
