@@ -90,3 +90,10 @@ def test_audit_checks_each_page_once_not_once_per_commit(spark, sf001, monkeypat
     audit.audit_commits(*[read_table(spark, sf001, name) for name in ("repos", "api_pages", "commits")])
     per_commit, per_page = plans[0].split("Generate", 1)
     assert "lengthOfJsonArray" in per_page and "lengthOfJsonArray" not in per_commit
+
+
+def test_message_kinds_shuffle_only_the_start_of_messages(spark, sf001):
+    from commitlens.plans import raw
+
+    before_first_exchange = plan_text(raw.commit_message_kinds(spark, sf001)).rsplit("Exchange", 1)[1]
+    assert "substring(" in before_first_exchange.split("Aggregate", 1)[1]

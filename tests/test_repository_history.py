@@ -105,3 +105,16 @@ def test_message_kinds_are_whole_first_words(spark):
     got = {(r["repo_url"], r["kind"]): (r["num_commits"], r["share"]) for r in R.commit_message_kinds(raw).collect()}
     assert len(got) == 10 and got["r", "fix"] == (4, 0.4) and got["r", "docs"] == (1, 0.1)
     assert got["r", "feat"] == got["q", "fix"] == (0, 0.0)
+
+
+def test_message_kinds_of_null_repeated_and_odd_rows(spark):
+    rows = [
+        ("r", "1", ("release",)), ("r", "2", ("RELEASE\U0001f600 x",)), ("r", "3", ("releases",)), ("r", "4", ("release\U0001d400",)), ("r", "5", ("",)),
+        ("r", "6", ("release: b",)), ("r", "6", ("release: a",)), ("r", "6", (None,)), ("r", "7", ("releases",)), ("r", "7", ("release v1",)),
+        ("r", "8", ("choreé",)), ("r", "8", ("chore—x",)), ("r", None, ("fix",)), ("r", None, ("feat",)), ("r", "9", None),
+        (None, "1", ("docs",)), (None, None, (None,)),
+    ]
+    raw = spark.createDataFrame(rows * 2, "repo_url string, sha string, commit struct<message: string>")
+    got = {(r["repo_url"], r["kind"]): (r["num_commits"], r["share"]) for r in R.commit_message_kinds(raw).collect()}
+    kinds = {("r", "release"): (4, 0.4), ("r", "feat"): (1, 0.1), (None, "docs"): (1, 0.5)}
+    assert got == {(repo, kind): kinds.get((repo, kind), (0, 0.0)) for repo in ("r", None) for kind in R.MESSAGE_KINDS}
